@@ -14,12 +14,12 @@ def season_published(c) -> Column:
     """The dashboard's season formula, first match wins.
 
     month < 3 and day <= 20 is Winter; month < 6 and day <= 21 is Spring; month < 3 and
-    day <= 23 is Autumn; everything else, December included, is Summer. Null stays null.
+    day <= 23 is Autumn; everything else, December included, is Summer. As in the formula, a
+    null day matches no test and so falls to Summer.
     """
     d = as_col(c)
     m, dd = F.month(d), F.dayofmonth(d)
-    return (F.when(d.isNull(), F.lit(None).cast("string"))
-            .when((m < 3) & (dd <= 20), "Winter")
+    return (F.when((m < 3) & (dd <= 20), "Winter")
             .when((m < 6) & (dd <= 21), "Spring")
             .when((m < 3) & (dd <= 23), "Autumn")
             .otherwise("Summer"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions import sql_text
 from sunledger.functions.calendar import SEASONS, season_label, season_meteorological, utc_day
 
 
@@ -72,3 +73,44 @@ def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
                            F.col("Country_code").asc_nulls_first(),
                            F.col("DATE").asc_nulls_first())
             .limit(n))
+
+
+# Expected results as DuckDB SQL over the raw tables, for tests.
+_REPORT = f"WITH r AS ({sql_text.DEPLOYED_REPORT}) "
+_CORRECTED = f"WITH r AS ({sql_text.CORRECTED_REPORT}) "
+_PUBLISHED_SEASON = ("CASE WHEN month(d) < 3 AND day(d) <= 20 THEN 'Winter' "
+                     "WHEN month(d) < 6 AND day(d) <= 21 THEN 'Spring' "
+                     "WHEN month(d) < 3 AND day(d) <= 23 THEN 'Autumn' ELSE 'Summer' END")
+_METEO_SEASON = ("CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) IN (3, 4, 5) "
+                 "THEN 'Spring' WHEN month(d) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END")
+
+AVG_BY_COUNTRY_SQL = _REPORT + "SELECT Country_code, avg(Sun_hrs) AS avg_sun FROM r GROUP BY 1"
+
+COUNT_BY_COUNTRY_SQL = (_REPORT + "SELECT Country_code, count(*) AS record_count FROM r "
+                        "GROUP BY 1")
+
+AVG_DRILLDOWN_SQL = _REPORT + (
+    "SELECT * FROM (SELECT Country_code, CAST(year(DATE) AS BIGINT) AS year, Station_id, "
+    "CAST(GROUPING(Country_code, year(DATE), Station_id) AS BIGINT) AS level, "
+    "avg(Sun_hrs) AS avg_sun FROM r GROUP BY ROLLUP (Country_code, year(DATE), Station_id)) "
+    "WHERE level <> 7")
+
+SEASON_PIVOT_SQL = _REPORT + (
+    f"SELECT Country_code, {', '.join(f'avg(CASE WHEN s = {q!r} THEN Sun_hrs END) AS {q}' for q in SEASONS)} "
+    f"FROM (SELECT *, {_PUBLISHED_SEASON.replace('(d)', '(DATE)')} AS s FROM r) GROUP BY 1")
+
+YEARLY_BY_COUNTRY_SQL = _REPORT + (
+    "SELECT Country_code, CAST(year(DATE) AS BIGINT) AS year, avg(Sun_hrs) AS avg_sun, "
+    "sum(Sun_hrs) AS total_sun, count(*) AS station_days FROM r GROUP BY 1, 2")
+
+SEASON_LABELS_SQL = _REPORT + (
+    f"SELECT d AS day, {_PUBLISHED_SEASON} AS season, {_METEO_SEASON} AS season_meteorological "
+    "FROM (SELECT DISTINCT CAST(DATE AS DATE) AS d FROM r WHERE DATE IS NOT NULL)")
+
+REPORT_PREVIEW_SQL = _REPORT + (
+    "SELECT * FROM r ORDER BY Station_id NULLS FIRST, Country_code NULLS FIRST, "
+    "DATE NULLS FIRST LIMIT 20")
+
+METEOROLOGICAL_SEASON_PIVOT_SQL = _CORRECTED + (
+    f"SELECT Country_code, {', '.join(f'avg(CASE WHEN s = {q!r} THEN Sun_hours END) AS {q}' for q in SEASONS)} "
+    f"FROM (SELECT *, {_METEO_SEASON.replace('(d)', '(DATE)')} AS s FROM r) GROUP BY 1")

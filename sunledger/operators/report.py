@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions import sql_text
 from sunledger.functions.calendar import date_to_utc_midnight
 from sunledger.operators.relational import BROADCAST_MAX_ROWS, sized_broadcast
 
@@ -131,3 +132,29 @@ def corrected_report(totals: DataFrame, pairs: DataFrame,
                               F.col("CN").alias("Country_code")).distinct())
     return (totals.join(sized_broadcast(countries, broadcast_max_rows), "Station_id", "left")
             .select(*CORRECTED_COLUMNS))
+
+
+# Expected results as DuckDB SQL over the raw tables, for tests.
+DEPLOYED_REPORT_SQL = sql_text.DEPLOYED_REPORT
+
+REPORT_DEDUPLICATED_CATALOG_SQL = (
+    "SELECT o.STAID AS Station_id, c.CN AS Country_code, CAST(o.DATE AS TIMESTAMP) AS DATE, "
+    "sum(o.SS) AS Sun_hrs, CAST(0 AS BIGINT) AS Data_quality FROM ("
+    + sql_text.FLOORED_READINGS + ") o LEFT JOIN (SELECT DISTINCT * FROM ("
+    + sql_text.CATALOG_PAIRS + ")) c ON o.STAID = c.STAID "
+    "WHERE o.Q_SS = 0 GROUP BY o.STAID, c.CN, o.DATE")
+
+DAILY_METRICS_SQL = (
+    "SELECT STAID AS Station_id, DATE, sum(SS) AS Sun_hrs, CAST(0 AS BIGINT) AS Data_quality "
+    "FROM (" + sql_text.typed_readings() + ") WHERE Q_SS = 0 GROUP BY 1, 2")
+
+STATION_COUNTRIES_SQL = (
+    "SELECT DISTINCT * FROM (SELECT " + sql_text.parse_id("staid") + " AS Station_id, "
+    "NULLIF(trim(cn, ' '), '') AS Country_code FROM sun_sources) WHERE Station_id IS NOT NULL")
+
+DRAFT_REPORT_SQL = (
+    "SELECT m.Station_id, m.DATE, m.Sun_hrs, m.Data_quality, c.Country_code FROM ("
+    + DAILY_METRICS_SQL + ") m LEFT JOIN (" + STATION_COUNTRIES_SQL
+    + ") c ON m.Station_id = c.Station_id")
+
+CORRECTED_REPORT_SQL = sql_text.CORRECTED_REPORT

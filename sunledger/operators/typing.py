@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions import sql_text
 from sunledger.functions.parsing import (
     blank_to_null,
     keep_numeric_chars,
@@ -118,3 +119,24 @@ def height_m(c) -> Column:
 __all__ = ["DATE_FLOOR", "OBSERVATION_COLUMNS", "typed_reading_columns", "text_floor",
            "type_observations", "parse_readings", "type_catalog", "catalog_full_typed",
            "numeric_text_cleanup", "catalog_pairs", "height_m", "READING_FIELDS"]
+
+
+# Expected results as DuckDB SQL over the raw tables, for tests.
+TYPE_OBSERVATIONS_SQL = sql_text.FLOORED_READINGS
+
+TYPE_CATALOG_SQL = sql_text.CATALOG_PAIRS
+
+_TRIMMED = {c: f"NULLIF({sql_text.trim_ws(c)}, '')" for c in CATALOG_FIELDS}
+_TYPED = {"staid": sql_text.parse_id("staid"), "souid": sql_text.parse_id("souid"),
+          "hght": sql_text.parse_id("hght"), "start": sql_text.parse_date("start"),
+          "stop": sql_text.parse_date("stop")}
+CATALOG_FULL_TYPED_SQL = (
+    "SELECT * FROM (SELECT "
+    + ", ".join(f"{_TYPED.get(c, _TRIMMED[c])} AS {c.upper()}" for c in CATALOG_FIELDS)
+    + f" FROM sun_sources WHERE {sql_text.trim_ws('start')} >= '19000101' AND "
+    f"{sql_text.trim_ws('stop')} >= '19000101') WHERE STAID IS NOT NULL")
+
+NUMERIC_TEXT_CLEANUP_SQL = (
+    "SELECT "
+    + ", ".join(f"regexp_replace({c}, '[^0-9.\\-]', '', 'g') AS {c}" for c in READING_FIELDS)
+    + ", member, released FROM sun_readings")
