@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import sinks
-from sunledger.operators import dashboard, report, typing
+from sunledger.operators import climate, dashboard, report, series, typing
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import files_dir
 from sunledger.sources import tables as T
@@ -155,3 +155,91 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def meteorological_season_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.season_pivot(corrected_rows(spark, data_dir), scheme="meteorological",
                                   value="Sun_hours", day_is_timestamp=False)
+
+
+# ---------------------------------------------------------------- climate summaries
+
+def country_annual_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_annual_sunshine(corrected_rows(spark, data_dir))
+
+
+def country_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_rank_by_year(country_annual_sunshine(spark, data_dir))
+
+
+def annual_trend_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.annual_trend_per_station(station_days(spark, data_dir))
+
+
+def country_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_monthly_normals(corrected_rows(spark, data_dir))
+
+
+def country_sunshine_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_sunshine_percentiles(corrected_rows(spark, data_dir))
+
+
+def approx_country_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.approx_country_percentiles(corrected_rows(spark, data_dir))
+
+
+def country_year_season_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.country_year_season_cube(corrected_rows(spark, data_dir))
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.year_over_year_change(corrected_rows(spark, data_dir))
+
+
+def station_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_monthly_climatology(station_days(spark, data_dir))
+
+
+def station_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_monthly_totals(station_days(spark, data_dir))
+
+
+def normal_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.normal_period_change(station_days(spark, data_dir))
+
+
+def europe_daily_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.europe_daily_mean_series(station_days(spark, data_dir))
+
+
+def station_rank_within_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.station_rank_within_country(corrected_rows(spark, data_dir))
+
+
+def sunniest_days_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.sunniest_days(corrected_rows(spark, data_dir), k=10)
+
+
+# ---------------------------------------------------------------- station series
+
+def gap_fill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.gap_fill_linear(station_days(spark, data_dir))
+
+
+def longest_sunless_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.longest_sunless_run(station_days(spark, data_dir))
+
+
+def longest_missing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.longest_missing_gap(station_days(spark, data_dir))
+
+
+def rolling_30_day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rolling_mean(station_days(spark, data_dir), days=30)
+
+
+def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.daily_anomaly_flags(station_days(spark, data_dir))
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.station_coverage(current(spark, data_dir, cluster_by_station_day=True))
+
+
+def multi_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.multi_source_days(current(spark, data_dir, cluster_by_station_day=True))

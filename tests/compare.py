@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -21,13 +20,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,27 +32,50 @@ def norm(v, digits: int = 6):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
-    if isinstance(v, bytes):
-        return v
+        return tuple(norm(x) for x in v)
     if hasattr(v, "item"):
-        return norm(v.item(), digits)
+        return norm(v.item())
     return v
 
 
-def rows_of_spark(df, digits=6):
-    return Counter(tuple(norm(x, digits) for x in r) for r in df.collect())
+def _sort_key(row):
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 3))
+        if isinstance(v, bool):
+            return (2, int(v))
+        if isinstance(v, int):
+            return (1, float(v))
+        return (3, str(v))
+    return tuple(k(v) for v in row)
 
 
-def rows_of_sql(con, sql, digits=6):
-    return Counter(tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
+def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None or isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(df, sql: str, data_dir: str, digits: int = 6) -> None:
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(duck(data_dir), sql, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
+def spark_rows(df):
+    return [tuple(norm(x) for x in r) for r in df.collect()]
+
+
+def sql_rows(con, sql):
+    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_rows_equal(got: list, want: list) -> None:
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, e.g. got/expected {bad[:3]}"
+
+
+def assert_same(df, sql: str, data_dir: str) -> None:
+    assert_rows_equal(spark_rows(df), sql_rows(duck(data_dir), sql))
