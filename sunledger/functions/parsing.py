@@ -62,18 +62,22 @@ def parse_whole_in_range(c, low: int, high: int) -> Column:
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN) & v.between(low, high), v)
 
 
-def parse_dms(c, max_degrees: int) -> Column:
+def parse_dms(c, max_degrees: int, degree_digits: int | None = None) -> Column:
     """Parse signed ``D:MM:SS`` text to decimal degrees.
 
     The sign is required, minutes and seconds are two digits under 60, and degrees must not
-    exceed ``max_degrees`` (90 for latitude, 180 for longitude). Anything else gives null.
+    exceed ``max_degrees`` (90 for latitude, 180 for longitude). ``degree_digits`` demands an
+    exact width for the degrees (2 for latitude, 3 for longitude in the catalog layout).
+    Anything else gives null.
     """
     t = trim_ws(c)
-    sign = F.when(F.regexp_extract(t, DMS_PATTERN, 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
-    deg = F.regexp_extract(t, DMS_PATTERN, 2).try_cast("double")
-    mins = F.regexp_extract(t, DMS_PATTERN, 3).try_cast("double")
-    secs = F.regexp_extract(t, DMS_PATTERN, 4).try_cast("double")
-    ok = t.rlike(DMS_PATTERN) & (deg <= max_degrees) & (mins < 60) & (secs < 60)
+    pattern = DMS_PATTERN if degree_digits is None else DMS_PATTERN.replace(
+        "([0-9]+)", "([0-9]{%d})" % degree_digits)
+    sign = F.when(F.regexp_extract(t, pattern, 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
+    deg = F.regexp_extract(t, pattern, 2).try_cast("double")
+    mins = F.regexp_extract(t, pattern, 3).try_cast("double")
+    secs = F.regexp_extract(t, pattern, 4).try_cast("double")
+    ok = t.rlike(pattern) & (deg <= max_degrees) & (mins < 60) & (secs < 60)
     return F.when(ok, sign * (deg + mins / 60.0 + secs / 3600.0))
 
 

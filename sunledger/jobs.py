@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import sinks
-from sunledger.operators import climate, dashboard, report, series, typing
+from sunledger.operators import (
+    audit,
+    climate,
+    dashboard,
+    geo,
+    report,
+    sampling,
+    series,
+    typing,
+)
+from sunledger.plans import quality
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import files_dir
 from sunledger.sources import tables as T
@@ -243,3 +253,104 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.multi_source_days(current(spark, data_dir, cluster_by_station_day=True))
+
+
+# ---------------------------------------------------------------- audits
+
+def late_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_release_audit(T.read_readings(spark, data_dir))
+
+
+def revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = typing.parse_readings(T.read_readings(spark, data_dir), keep=("released",))
+    return audit.revision_log(parsed)
+
+
+def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.repeated_line_audit(T.read_readings(spark, data_dir))
+
+
+def heavy_hitter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.heavy_hitters(T.read_readings(spark, data_dir), share=0.01)
+
+
+def quality_mix_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.quality_mix(observations(spark, data_dir), catalog(spark, data_dir))
+
+
+def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.approx_distinct_station_days(observations(spark, data_dir),
+                                              catalog(spark, data_dir))
+
+
+def stations_missing_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.stations_missing_from_catalog(observations(spark, data_dir),
+                                               catalog(spark, data_dir))
+
+
+def catalog_stations_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.catalog_stations_without_readings(T.read_sources(spark, data_dir),
+                                                   T.read_readings(spark, data_dir))
+
+
+def readings_outside_source_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.readings_outside_source_span(current(spark, data_dir),
+                                              audit.source_spans(T.read_sources(spark, data_dir)))
+
+
+def participant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = report.current_valid(current(spark, data_dir))
+    return audit.participant_summary(T.read_sources(spark, data_dir), valid)
+
+
+def station_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.station_country_conflicts(T.read_sources(spark, data_dir))
+
+
+def stratified_reading_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                              seed: int = 20240101) -> DataFrame:
+    """A reproducible Bernoulli sample of corrected report rows, at the same rate per country."""
+    return sampling.bernoulli_sample(corrected_rows(spark, data_dir), fraction, seed,
+                                     ["Station_id", "Country_code", "DATE"])
+
+
+# ---------------------------------------------------------------- quarantines
+
+def reading_validation_quarantine(spark: SparkSession, data_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    return quality.run_reading_checks(spark, T.read_readings(spark, data_dir),
+                                      out_dir or files_dir(spark, "reading_checks"))
+
+
+def catalog_validation_quarantine(spark: SparkSession, data_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    return quality.run_catalog_checks(spark, T.read_sources(spark, data_dir),
+                                      out_dir or files_dir(spark, "catalog_checks"))
+
+
+# ---------------------------------------------------------------- positions
+
+def station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.station_coordinates(T.read_sources(spark, data_dir))
+
+
+def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.station_dimension(T.read_sources(spark, data_dir))
+
+
+def latitude_band_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.latitude_band_sunshine(station_coordinates(spark, data_dir),
+                                      station_days(spark, data_dir))
+
+
+def elevation_band_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.elevation_band_sunshine(T.read_sources(spark, data_dir),
+                                       station_days(spark, data_dir))
+
+
+def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.nearest_station(geo.station_positions(station_coordinates(spark, data_dir)))
+
+
+def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.colocated_station_groups(station_coordinates(spark, data_dir))
