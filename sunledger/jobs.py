@@ -18,12 +18,13 @@ from sunledger.operators import (
     climate,
     dashboard,
     geo,
+    members,
     report,
     sampling,
     series,
     typing,
 )
-from sunledger.plans import quality
+from sunledger.plans import quality, staging
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import files_dir
 from sunledger.sources import tables as T
@@ -354,3 +355,51 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.colocated_station_groups(station_coordinates(spark, data_dir))
+
+
+# ---------------------------------------------------------------- archive members
+
+def member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.member_listing(T.read_members(spark, data_dir))
+
+
+def member_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.member_line_split(T.read_members(spark, data_dir))
+
+
+def short_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.short_member_report(T.read_members(spark, data_dir))
+
+
+def stage_station_members(spark: SparkSession, data_dir: str, staging_dir: str | None = None
+                          ) -> DataFrame:
+    """Stage station members as text files under ``raw/``; returns the staged lines."""
+    mem = T.read_members(spark, data_dir)
+    out = staging_dir or files_dir(spark, "staging")
+    staged = members.stage_station_members(mem)
+    sinks.member_text_sink(staging.with_file(staged), f"{out}/raw")
+    sinks.parquet_sink(members.skipped_station_members(mem), f"{out}/skipped")
+    return staged.select("archive", "staged_name", "line_no", "line")
+
+
+def stage_catalog_member(spark: SparkSession, data_dir: str, staging_dir: str | None = None
+                         ) -> DataFrame:
+    """Stage each archive's catalog member as a text file under ``sources/``."""
+    out = staging_dir or files_dir(spark, "staging")
+    staged = members.stage_catalog_member(T.read_members(spark, data_dir))
+    sinks.member_text_sink(staging.with_file(staged), f"{out}/sources")
+    return staged.select("archive", "staged_name", "line_no", "line")
+
+
+def archive_to_report(spark: SparkSession, data_dir: str, staging_dir: str | None = None,
+                      table: str = REPORT_TABLE) -> DataFrame:
+    """The whole deployed flow from the archive members in ``data_dir`` to the report table."""
+    return staging.archive_to_report(spark, T.read_members(spark, data_dir),
+                                     staging_dir or files_dir(spark, "archive_staging"), table)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """The draft flow from archive members to four Parquet outputs; returns the draft report."""
+    return staging.star_schema_build(spark, T.read_members(spark, data_dir),
+                                     out_dir or files_dir(spark, "star_schema"))

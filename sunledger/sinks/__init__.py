@@ -30,20 +30,22 @@ def table_sink(df: DataFrame, table: str, format: str = "parquet", partition_by=
     w.saveAsTable(table)
 
 
-def member_text_sink(lines: DataFrame, path: str, name_col: str = "staged_name",
+def member_text_sink(lines: DataFrame, path: str, keys=("archive", "file"),
                      order_col: str = "line_no", text_col: str = "line") -> None:
-    """Write one text folder per staged member, its lines in order.
+    """Write one text file per staged member, its lines in order.
 
-    Rows are clustered by member and sorted by line number inside each task, and the writer
-    splits the output by member, so each member's lines land together in order. The folder
-    ``<path>/<name_col>=<name>`` holds that member's text. The whole target is replaced.
+    Rows are hash-partitioned by the member ``keys`` and sorted by line number inside each
+    task, and the writer splits the output by those keys, so each member becomes exactly one
+    file, ``<path>/archive=<a>/file=<f>/part-*``, with its lines in order. A member is bounded
+    by one station's days, so no task holds more than whole members. The target is replaced.
     """
-    (lines.repartition(name_col)
-     .sortWithinPartitions(name_col, order_col)
-     .select(name_col, text_col)
-     .write.mode("overwrite").partitionBy(name_col).text(path))
+    (lines.repartition(*keys)
+     .sortWithinPartitions(*keys, order_col)
+     .select(*keys, text_col)
+     .write.mode("overwrite").partitionBy(*keys).text(path))
 
 
-def read_member_text(spark, path: str, name_col: str = "staged_name") -> DataFrame:
-    """Read back what :func:`member_text_sink` wrote: ``(name_col, line)`` rows."""
-    return spark.read.text(path).select(F.col(name_col), F.col("value").alias("line"))
+def read_member_text(spark, path: str) -> DataFrame:
+    """Read back what :func:`member_text_sink` wrote: the key columns and ``line``."""
+    return (spark.read.option("basePath", path).text(path)
+            .withColumnRenamed("value", "line"))

@@ -1,0 +1,45 @@
+"""CSV and Parquet folders as DataFrames.
+
+Columns are bound by position through an explicit schema wherever the layout is known, so no
+pass over the data is spent on inference; only :func:`csv_scan_inferred` infers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def all_strings(names) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+
+
+def csv_scan_strings(spark: SparkSession, path: str, names) -> DataFrame:
+    """A CSV folder as named string columns; each file's first line is taken as its header."""
+    return spark.read.csv(path, schema=all_strings(names), header=True)
+
+
+def csv_scan_typed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """CSV with a header into declared types; a field that does not fit becomes null."""
+    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+
+
+def csv_scan_glob(spark: SparkSession, pattern: str, schema, header: bool = False) -> DataFrame:
+    """Part files matched by a wildcard. Without ``header``, header lines arrive as rows whose
+    typed fields are null."""
+    return spark.read.csv(pattern, schema=schema, header=header, mode="PERMISSIVE")
+
+
+def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Names from the header, types inferred by a pass over the data."""
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def csv_scan_header(spark: SparkSession, path: str) -> DataFrame:
+    """Names from the header, every column a string."""
+    return spark.read.csv(path, header=True)
+
+
+def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A self-describing Parquet folder or file."""
+    return spark.read.parquet(path)
