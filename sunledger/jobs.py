@@ -9,6 +9,8 @@ locations; by default they go under the session's warehouse directory.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ from sunledger.operators import (
     series,
     typing,
 )
-from sunledger.plans import quality, staging
+from sunledger.plans import merge, quality, staging
 from sunledger.operators.relational import table_profile as _table_profile
-from sunledger.plans.storage import files_dir
+from sunledger.plans.storage import checkpoint_dir, files_dir
+from sunledger.streaming import ingest as streams
 from sunledger.sources import tables as T
 
 REPORT_TABLE = "report"
@@ -398,6 +401,97 @@ def archive_to_report(spark: SparkSession, data_dir: str, staging_dir: str | Non
                                      staging_dir or files_dir(spark, "archive_staging"), table)
 
 
+def _store(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A store folder for ``name`` fed from ``data_dir``, so stores of different inputs differ."""
+    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
+    return files_dir(spark, name, slug)
+
+
+def current_readings_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None
+                           ) -> DataFrame:
+    """Upsert the reading lines into the current observation store, release by release.
+
+    The earlier half of the releases is applied in one run and the rest in a second, as
+    monthly arrivals would be; a rerun finds nothing new and returns the same table.
+    """
+    root = store_dir or _store(spark, "current_observations", data_dir)
+    lines = T.read_readings(spark, data_dir)
+    merge.merge_releases(spark, lines, root, merge.releases_up_to(lines, 0.5))
+    return merge.merge_releases(spark, lines, root).select(
+        "STAID", "SOUID", "DATE", "SS", "Q_SS", "released")
+
+
+def report_incremental_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None
+                               ) -> DataFrame:
+    """Keep the report over current readings up to date, recomputing changed station-days."""
+    root = store_dir or _store(spark, "report_refresh", data_dir)
+    lines = T.read_readings(spark, data_dir)
+    pairs = catalog(spark, data_dir)
+    merge.refresh_report(spark, lines, pairs, root, merge.releases_up_to(lines, 0.5))
+    return merge.refresh_report(spark, lines, pairs, root).select(*report.REPORT_COLUMNS)
+
+
+def report_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None,
+                              table: str = "corrected_report_export",
+                              files_per_partition: int = 4) -> DataFrame:
+    """Publish the corrected report as Parquet partitioned by country and year.
+
+    Rows are clustered by country, year and a hash of the station into at most
+    ``files_per_partition`` files per folder, so a big country-year is written by several
+    tasks and a small one by few. Replaces the previous export, registers it as ``table`` and
+    returns the table's rows.
+    """
+    target = path or files_dir(spark, "corrected_report_export")
+    rows = corrected_rows(spark, data_dir).withColumn("year", F.year("DATE").cast("int"))
+    bucket = F.pmod(F.xxhash64("Station_id"), F.lit(files_per_partition))
+    clustered = rows.repartition("Country_code", "year", bucket)
+    sinks.table_sink(clustered, table, partition_by=["Country_code", "year"], path=target)
+    return spark.table(table).select("Station_id", "Country_code", "DATE", "Sun_hours", "year")
+
+
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Output folder and checkpoint folder of a streaming job fed from ``data_dir``."""
+    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
+    return files_dir(spark, name, slug), checkpoint_dir(spark, "sunledger", name, slug)
+
+
+def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type reading files as they arrive in ``data_dir`` and append them to a Parquet store."""
+    store, ckpt = _stream_dirs(spark, "observations_stream", data_dir)
+    schema = T.read_readings(spark, data_dir).schema
+    return streams.readings_stream_ingest(spark, data_dir, store, ckpt, schema)
+
+
+def streaming_station_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running valid sunshine sums per station and day over arriving reading files."""
+    store, ckpt = _stream_dirs(spark, "station_day_totals_stream", data_dir)
+    schema = T.read_readings(spark, data_dir).schema
+    return streams.station_day_totals_stream(spark, data_dir, store, ckpt, schema)
+
+
+def streaming_country_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country means per day of the deployed report, maintained as reading files arrive."""
+    store, ckpt = _stream_dirs(spark, "country_daily_avg_stream", data_dir)
+    schema = T.read_readings(spark, data_dir).schema
+    return streams.country_daily_avg_stream(spark, data_dir, T.read_sources(spark, data_dir),
+                                            store, ckpt, schema)
+
+
+def windowed_stream_with_watermark(spark: SparkSession, data_dir: str,
+                                   delay: str = "30 days") -> DataFrame:
+    """Weekly valid sunshine per station from arriving reading files, late lines dropped."""
+    store, ckpt = _stream_dirs(spark, "weekly_station_stream", data_dir)
+    schema = T.read_readings(spark, data_dir).schema
+    return streams.weekly_station_sunshine_stream(spark, data_dir, store, ckpt, schema, delay)
+
+
+def member_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage arriving archive members and append their typed readings with their origin."""
+    store, ckpt = _stream_dirs(spark, "member_stream", data_dir)
+    schema = T.read_members(spark, data_dir).schema
+    return streams.member_stream_ingest(spark, data_dir, store, ckpt, schema)
+
+
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
     """The draft flow from archive members to four Parquet outputs; returns the draft report."""
