@@ -37,9 +37,9 @@ def parse_id(c) -> Column:
     optionally followed by a dot and digits, which are dropped (``-1.9`` gives -1). Anything
     else, and values out of the bigint range, give null.
     """
-    t = trim_ws(c)
-    whole = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-    return F.when(t.rlike(ID_PATTERN), whole.try_cast("bigint"))
+    # One match both checks the shape and takes the whole part; no match gives '' and so null.
+    whole = F.regexp_extract(trim_ws(c), ID_PATTERN.replace("^-?[0-9]+", "^(-?[0-9]+)"), 1)
+    return whole.try_cast("bigint")
 
 
 def parse_decimal(c) -> Column:

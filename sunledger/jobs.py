@@ -226,7 +226,10 @@ def station_rank_within_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sunniest_days_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    return climate.sunniest_days(corrected_rows(spark, data_dir), k=10)
+    pairs = catalog(spark, data_dir)
+    n_countries = pairs.select("CN").distinct().count()
+    return climate.sunniest_days(report.corrected_report(station_days(spark, data_dir), pairs),
+                                 k=10, max_countries=n_countries)
 
 
 # ---------------------------------------------------------------- station series

@@ -182,12 +182,15 @@ def station_rank_within_country(corrected: DataFrame) -> DataFrame:
 
 
 def sunniest_days(corrected: DataFrame, k: int = 10,
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+                  max_countries: int | None = None) -> DataFrame:
     """Every row ranked within the top ``k`` of its country by hours, ties included.
 
     A row's rank is 1 plus the number of rows of its country with strictly more hours. The
     ranking is done on distinct ``(country, hours)`` values with their counts, so no task holds
-    a whole country; the few qualifying values are then joined back to the rows.
+    a whole country; the qualifying values, at most ``k`` per country, are then broadcast and
+    joined back to the rows. ``max_countries`` (known from the catalog) proves that bound
+    without computing the values first; without it the values are counted.
     """
     values = (corrected.groupBy("Country_code", "Sun_hours")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -199,7 +202,11 @@ def sunniest_days(corrected: DataFrame, k: int = 10,
               .select(F.col("Country_code").alias("c"), F.col("Sun_hours").alias("v"), "rank"))
     cond = (corrected["Country_code"].eqNullSafe(F.col("c"))
             & (corrected["Sun_hours"] == F.col("v")))
-    return (corrected.join(sized_broadcast(ranked, broadcast_max_rows), cond, "inner")
+    if max_countries is not None and k * (max_countries + 1) <= broadcast_max_rows:
+        small = F.broadcast(ranked)
+    else:
+        small = sized_broadcast(ranked, broadcast_max_rows)
+    return (corrected.join(small, cond, "inner")
             .select("Country_code", "rank", "Station_id", "DATE", "Sun_hours"))
 
 

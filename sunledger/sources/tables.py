@@ -30,9 +30,22 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread_small_inputs: bool = True) -> DataFrame:
+    """Read one table of ``data_dir``.
+
+    Parquet is split by row group, so a table stored as a few large row groups yields fewer
+    scan tasks than there are cores, and every narrow step after the scan (parsing, filtering,
+    partial aggregation) inherits that. With ``spread_small_inputs`` such a scan is spread
+    round-robin over the default parallelism; a scan that already has enough splits, as any
+    large table does, is left alone and costs no shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread_small_inputs:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
