@@ -21,6 +21,7 @@ from sunledger.operators import (
     dashboard,
     geo,
     members,
+    regions,
     report,
     sampling,
     series,
@@ -363,6 +364,18 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.colocated_station_groups(station_coordinates(spark, data_dir))
 
 
+def station_climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Climate regions: k-means clusters of the stations' twelve-month sunshine profiles."""
+    return regions.climate_clusters(station_days(spark, data_dir), k=k)
+
+
+def homogeneity_breakpoints(spark: SparkSession, data_dir: str,
+                            radius_km: float = 600.0) -> DataFrame:
+    """Per station, the month its series shifts most against the stations around it."""
+    positions = geo.station_positions(station_coordinates(spark, data_dir))
+    return regions.homogeneity_breakpoints(station_days(spark, data_dir), positions, radius_km)
+
+
 # ---------------------------------------------------------------- archive members
 
 def member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
