@@ -364,6 +364,12 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.colocated_station_groups(station_coordinates(spark, data_dir))
 
 
+def relative_sunshine_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sunshine per station as a share of the astronomical day length."""
+    positions = geo.station_positions(station_coordinates(spark, data_dir))
+    return climate.relative_sunshine_monthly(station_days(spark, data_dir), positions)
+
+
 def station_climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Climate regions: k-means clusters of the stations' twelve-month sunshine profiles."""
     return regions.climate_clusters(station_days(spark, data_dir), k=k)

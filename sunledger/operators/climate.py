@@ -14,11 +14,14 @@ percentiles use Spark's ``percentile``, whose per-task state is a count per dist
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions import sql_text
 from sunledger.functions.calendar import days_in_month, season_meteorological
+from sunledger.operators.geo import STATION_COORDINATES_SQL as _STATION_COORDINATES_SQL
 from sunledger.operators.relational import BROADCAST_MAX_ROWS, sized_broadcast
 
 QUANTILES = (0.1, 0.5, 0.9)
@@ -181,6 +184,36 @@ def station_rank_within_country(corrected: DataFrame) -> DataFrame:
     return stations.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
+def day_length_hours(lat_deg, day) -> Column:
+    """Astronomical day length in hours at a latitude and date.
+
+    Solar declination from the day of the year (Cooper's formula), hour angle of sunset from
+    ``cos w = -tan(lat) tan(decl)``, clipped to polar night (0 h) and polar day (24 h).
+    """
+    decl = F.radians(F.lit(23.44) * F.sin(F.lit(2 * math.pi / 365) * (F.dayofyear(day) + 284)))
+    cos_w = -F.tan(F.radians(lat_deg)) * F.tan(decl)
+    return F.lit(24 / math.pi) * F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos_w)))
+
+
+def relative_sunshine_monthly(totals: DataFrame, latitudes: DataFrame,
+                              broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per station and month: sunshine as a share of the possible (astronomical) day length.
+
+    Comparing stations by relative sunshine removes the effect of latitude on day length, so a
+    northern summer and a southern one can be compared. ``latitudes`` is ``(Station_id, lat)``;
+    stations without a latitude are left out.
+    """
+    rows = totals.join(sized_broadcast(latitudes.select("Station_id", "lat"),
+                                       broadcast_max_rows), "Station_id")
+    possible = day_length_hours(F.col("lat"), F.col("DATE"))
+    return (rows.groupBy("Station_id", _year().alias("year"), _month().alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.sum("Sun_hours").alias("sun_hours"),
+                 F.sum(possible).alias("possible_hours"))
+            .withColumn("relative_sunshine",
+                        F.when(F.col("possible_hours") > 0,
+                               F.col("sun_hours") / F.col("possible_hours"))))
+
+
 def sunniest_days(corrected: DataFrame, k: int = 10,
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS,
                   max_countries: int | None = None) -> DataFrame:
@@ -290,3 +323,14 @@ SUNNIEST_DAYS_TOP10_SQL = _C + (
     "SELECT Country_code, rank, Station_id, DATE, Sun_hours FROM (SELECT *, "
     "CAST(rank() OVER (PARTITION BY Country_code ORDER BY Sun_hours DESC) AS INT) AS rank "
     "FROM r) WHERE rank <= 10")
+
+_DAY_LENGTH = ("24 / pi() * acos(greatest(-1.0, least(1.0, -tan(radians(p.lat)) * "
+               "tan(radians(23.44 * sin(2 * pi() / 365 * (dayofyear(t.DATE) + 284)))))))")
+RELATIVE_SUNSHINE_MONTHLY_SQL = _T + (
+    ", c AS (" + _STATION_COORDINATES_SQL + "), p AS (SELECT Station_id, avg(lat_deg) AS lat "
+    "FROM c WHERE lat_deg IS NOT NULL AND lon_deg IS NOT NULL GROUP BY 1) "
+    "SELECT t.Station_id, CAST(year(t.DATE) AS INT) AS year, CAST(month(t.DATE) AS INT) AS "
+    f"month, count(*) AS n_days, sum(Sun_hours) AS sun_hours, sum({_DAY_LENGTH}) AS "
+    f"possible_hours, CASE WHEN sum({_DAY_LENGTH}) > 0 THEN sum(Sun_hours) / "
+    f"sum({_DAY_LENGTH}) END AS relative_sunshine FROM t JOIN p ON t.Station_id = p.Station_id "
+    "GROUP BY 1, 2, 3")

@@ -47,3 +47,17 @@ def test_breakpoint_found_where_one_station_shifts(spark):
     assert got[2]["break_month"] == dt.date(2005, 3, 1)
     assert got[2]["significant"]
     assert got[2]["shift_hours"] < -1.0
+
+
+def test_day_length_at_known_places(spark):
+    from sunledger.operators.climate import day_length_hours
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame(
+        [(0.0, dt.date(2020, 3, 20)), (60.0, dt.date(2020, 6, 21)),
+         (70.0, dt.date(2020, 12, 21)), (70.0, dt.date(2020, 6, 21))],
+        "lat double, day date").select(day_length_hours(F.col("lat"), F.col("day")).alias("h"))
+    h = [r[0] for r in rows.collect()]
+    assert abs(h[0] - 12.0) < 0.1
+    assert 18.3 < h[1] < 19.0
+    assert h[2] == 0.0 and h[3] == 24.0
