@@ -70,11 +70,12 @@ def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a per-station count combines map-side, so each task holds one counter
     per station it sees, the same state a frequency sketch would need. The total is a scalar
-    subquery over the same scan.
+    subquery summing the same per-station counts, whose shuffle Spark reuses, so the lines
+    are scanned once.
     """
     counts = (readings.groupBy(trim_ws("staid").alias("station"))
               .agg(F.count(F.lit(1)).alias("est_lines")))
-    total = readings.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_lines")).scalar()
     return counts.filter(F.col("est_lines") >= F.lit(share) * total)
 
 
