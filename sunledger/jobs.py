@@ -9,6 +9,7 @@ locations; by default they go under the session's warehouse directory.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -472,9 +473,15 @@ def report_partitioned_export(spark: SparkSession, data_dir: str, path: str | No
 
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    """Output folder and checkpoint folder of a streaming job fed from ``data_dir``."""
+    """Output folder and checkpoint folder of a streaming job fed from ``data_dir``.
+
+    The checkpoint folder is named after the output folder too, so progress recorded for one
+    output is never taken as progress of another.
+    """
     slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
-    return files_dir(spark, name, slug), checkpoint_dir(spark, "sunledger", name, slug)
+    store = files_dir(spark, name, slug)
+    tag = hashlib.sha1(store.encode("utf-8")).hexdigest()[:16]
+    return store, checkpoint_dir(spark, "sunledger", name, slug, tag)
 
 
 def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

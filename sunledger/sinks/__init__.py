@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,18 @@ def parquet_sink(df: DataFrame, path: str, partition_by=None) -> None:
 
 def table_sink(df: DataFrame, table: str, format: str = "parquet", partition_by=None,
                path: str | None = None, **options) -> None:
-    """Replace a named catalog table. ``path`` makes it an external table at that location."""
-    w = df.write.format(format).options(**options).mode("overwrite")
+    """Replace a named catalog table, stored at ``path``.
+
+    The table is registered over an explicit location (by default a folder named after it
+    under ``sunledger_tables`` in the warehouse directory), so a rerun replaces the data
+    there even when the catalog of a new session does not know the table yet.
+    """
+    if path is None:
+        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = posixpath.join(warehouse, "sunledger_tables", table.replace(".", "/"))
+    w = df.write.format(format).options(**options).mode("overwrite").option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if path:
-        w = w.option("path", path)
     w.saveAsTable(table)
 
 
