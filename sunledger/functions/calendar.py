@@ -48,6 +48,11 @@ def date_to_utc_midnight(c) -> Column:
     return F.timestamp_seconds(F.unix_date(as_col(c)).cast("bigint") * F.lit(86400))
 
 
+def date_to_timestamp(c) -> Column:
+    """A day widened to a timestamp at its midnight in UTC (see :func:`date_to_utc_midnight`)."""
+    return date_to_utc_midnight(c)
+
+
 def days_in_month(c) -> Column:
     """Calendar length of the month of a date (29 for February in leap years)."""
     return F.dayofmonth(F.last_day(as_col(c)))

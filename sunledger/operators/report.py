@@ -81,6 +81,16 @@ def daily_totals(obs: DataFrame, unit: str = "tenths", codes=(0,)) -> DataFrame:
             .withColumn("Data_quality", F.lit(0).cast("bigint")))
 
 
+def station_countries(catalog: DataFrame, station: str = "STAID",
+                      country: str = "CN") -> DataFrame:
+    """Distinct ``(Station_id, Country_code)`` pairs of typed catalog rows.
+
+    A station listed in two countries keeps both rows.
+    """
+    return (catalog.select(F.col(station).alias("Station_id"),
+                           F.col(country).alias("Country_code")).distinct())
+
+
 def draft_report(metrics: DataFrame, countries: DataFrame,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Daily metrics left-joined to distinct ``(Station_id, Country_code)`` pairs."""
