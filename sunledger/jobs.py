@@ -365,6 +365,13 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.colocated_station_groups(station_coordinates(spark, data_dir))
 
 
+def sunshine_gap_fill_model(spark: SparkSession, data_dir: str,
+                            radius_km: float = 300.0) -> DataFrame:
+    """Estimates for days without a valid total, from neighbours and a per-month ratio."""
+    positions = geo.station_positions(station_coordinates(spark, data_dir))
+    return regions.gap_fill_model(station_days(spark, data_dir), positions, radius_km)
+
+
 def relative_sunshine_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sunshine per station as a share of the astronomical day length."""
     positions = geo.station_positions(station_coordinates(spark, data_dir))

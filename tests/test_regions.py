@@ -61,3 +61,27 @@ def test_day_length_at_known_places(spark):
     assert abs(h[0] - 12.0) < 0.1
     assert 18.3 < h[1] < 19.0
     assert h[2] == 0.0 and h[3] == 24.0
+
+
+def test_gap_fill_model_beats_the_monthly_mean_on_held_out_days(spark):
+    # Made-up neighbourhood: three stations share the daily weather; station 2 gets 20 % more
+    # sun in summer. Every tenth day of station 2 is held out and must be estimated.
+    def value(sid, day):
+        weather = 5 + 4 * math.sin(day.toordinal() * 0.61) + 2 * math.cos(day.toordinal() * 0.17)
+        factor = 1.2 if sid == 2 and day.month in (6, 7, 8) else 1.0
+        return max(0.0, weather * factor)
+
+    full = _series(spark, [1, 2, 3], [2010, 2011], value)
+    held = full.filter("Station_id = 2 AND dayofyear(DATE) % 10 = 0")
+    train = full.join(held.select("Station_id", "DATE"), ["Station_id", "DATE"], "left_anti")
+    positions = spark.createDataFrame([(1, 50.0, 10.0), (2, 50.2, 10.1), (3, 50.1, 9.8)],
+                                      "Station_id long, lat double, lon double")
+    est = regions.gap_fill_model(train, positions, radius_km=100)
+    scored = held.join(est, ["Station_id", "DATE"])
+    assert scored.count() == held.count()
+    from pyspark.sql import functions as F
+    model_err = scored.agg(F.avg(F.abs(F.col("estimate_hours") - F.col("Sun_hours")))).first()[0]
+    clim = train.groupBy("Station_id", F.month("DATE").alias("m")).agg(F.avg("Sun_hours").alias("c"))
+    base = held.join(clim, (held.Station_id == clim.Station_id) & (F.month(held.DATE) == clim.m))
+    base_err = base.agg(F.avg(F.abs(F.col("c") - F.col("Sun_hours")))).first()[0]
+    assert model_err < 0.5 * base_err, (model_err, base_err)
