@@ -372,6 +372,16 @@ def sunshine_gap_fill_model(spark: SparkSession, data_dir: str,
     return regions.gap_fill_model(station_days(spark, data_dir), positions, radius_km)
 
 
+def suspect_reading_classifier(spark: SparkSession, data_dir: str,
+                               radius_km: float = 300.0) -> DataFrame:
+    """Score how likely each current reading is suspect, learned from the quality codes."""
+    cur = current(spark, data_dir, cluster_by_station_day=True)
+    totals = report.station_day_totals(cur)
+    positions = geo.station_positions(station_coordinates(spark, data_dir))
+    features = regions.suspect_features(cur, totals, positions, radius_km)
+    return regions.suspect_reading_scores(features)
+
+
 def relative_sunshine_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sunshine per station as a share of the astronomical day length."""
     positions = geo.station_positions(station_coordinates(spark, data_dir))

@@ -85,3 +85,35 @@ def test_gap_fill_model_beats_the_monthly_mean_on_held_out_days(spark):
     base = held.join(clim, (held.Station_id == clim.Station_id) & (F.month(held.DATE) == clim.m))
     base_err = base.agg(F.avg(F.abs(F.col("c") - F.col("Sun_hours")))).first()[0]
     assert model_err < 0.5 * base_err, (model_err, base_err)
+
+
+def test_suspect_scores_rank_outliers_first_on_held_out_readings(spark):
+    # Made-up readings: three neighbouring stations share the weather; about one reading in
+    # twenty of station 2 is marked suspect and sits far from its neighbours.
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    day = dt.date(2012, 1, 1)
+    while day.year < 2014:
+        weather = 6 + 3 * math.sin(day.toordinal() * 0.53)
+        for sid in (1, 2, 3):
+            hours, q = weather + rng.gauss(0, 0.4), 0
+            if sid == 2 and rng.random() < 0.05:
+                hours, q = weather + rng.choice((-1, 1)) * rng.uniform(4, 6), 1
+            rows.append((sid, sid * 10, day, float(round(max(hours, 0.0) * 10)), q))
+        day += dt.timedelta(days=1)
+    cur = spark.createDataFrame(rows, "STAID long, SOUID long, DATE date, SS double, Q_SS long")
+    from pyspark.sql import functions as F
+    totals = (cur.filter("Q_SS = 0").groupBy(F.col("STAID").alias("Station_id"), "DATE")
+              .agg((F.sum("SS") / 10.0).alias("Sun_hours")))
+    positions = spark.createDataFrame([(1, 50.0, 10.0), (2, 50.2, 10.1), (3, 50.1, 9.8)],
+                                      "Station_id long, lat double, lon double")
+    scores = regions.suspect_reading_scores(
+        regions.suspect_features(cur, totals, positions, radius_km=100))
+    test = [(r["Q_SS"], r["p_suspect"]) for r in scores.filter("part = 'test'").collect()]
+    pos = [p for q, p in test if q == 1]
+    neg = [p for q, p in test if q == 0]
+    assert pos and neg
+    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert auc > 0.85, auc
