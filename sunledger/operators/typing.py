@@ -116,11 +116,6 @@ def height_m(c) -> Column:
     return parse_whole_in_range(c, -500, 5000)
 
 
-__all__ = ["DATE_FLOOR", "OBSERVATION_COLUMNS", "typed_reading_columns", "text_floor",
-           "type_observations", "parse_readings", "type_catalog", "catalog_full_typed",
-           "numeric_text_cleanup", "catalog_pairs", "height_m", "READING_FIELDS"]
-
-
 # Expected results as DuckDB SQL over the raw tables, for tests.
 TYPE_OBSERVATIONS_SQL = sql_text.FLOORED_READINGS
 

@@ -18,7 +18,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sunledger.operators import members as M
 from sunledger.operators import typing
