@@ -115,10 +115,10 @@ def country_daily_avg_stream(spark: SparkSession, folder: str, sources: DataFram
                    .dropDuplicates([*key, "Station_id"])
                    .groupBy(*key).agg(F.count(F.lit(1)).alias("n_valued"))),
     }
-    for name, agg in parts.items():
+    for part, agg in parts.items():
         query = (agg.writeStream.outputMode("update")
-                 .option("checkpointLocation", posixpath.join(checkpoint, name))
-                 .foreachBatch(_batch_writer(posixpath.join(store, name)))
+                 .option("checkpointLocation", posixpath.join(checkpoint, part))
+                 .foreachBatch(_batch_writer(posixpath.join(store, part)))
                  .trigger(availableNow=True).start())
         run_to_end(query)
     sums, stations = (latest(spark, posixpath.join(store, n), key) for n in ("sums", "stations"))
