@@ -52,7 +52,9 @@ def parse_decimal(c) -> Column:
 def parse_compact_date(c) -> Column:
     """Parse ``yyyyMMdd`` text to a date; null unless eight ASCII digits form a real day."""
     t = trim_ws(c)
-    return F.when(t.rlike(COMPACT_DAY_PATTERN), F.try_to_date(t, "yyyyMMdd"))
+    # Year 0000 does not exist in the calendar, though the date parser would accept it.
+    real = t.rlike(COMPACT_DAY_PATTERN) & ~t.startswith("0000")
+    return F.when(real, F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_whole_in_range(c, low: int, high: int) -> Column:

@@ -28,7 +28,7 @@ def parse_decimal(x: str) -> str:
 
 def parse_date(x: str) -> str:
     t = trim_ws(x)
-    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') "
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') AND NOT starts_with({t}, '0000') "
             f"THEN CAST(try_strptime({t}, '%Y%m%d') AS DATE) END)")
 
 
