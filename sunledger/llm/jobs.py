@@ -66,17 +66,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find secrets in every document."""
     base = ("assign", "access", "hex")
 
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
 
     found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{kind}") for kind in base)
     return found.select(
-        "doc_id", *counts,
-        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*base))), 256)
-        .alias("base_sha256"), written(F.col("spans")).alias("spans"))
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(written(of(*base)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
 
 
 def license_names(spark: SparkSession, data_dir: str) -> DataFrame:
