@@ -30,7 +30,8 @@ def fingerprint(text: Column) -> Column:
     Sentences end at line ends, full stops and the like; white space around them is ignored. A text
     without sentences has zeros.
     """
-    pieces = F.filter(F.transform(F.split(text, r"[\n.!?|]+"), F.trim), lambda s: s != "")
+    pieces = F.filter(F.transform(F.split(text, r"[\n.!?|]+"), lambda s: F.trim(s)),
+                      lambda s: s != "")
     hashes = F.transform(pieces, lambda s: F.struct(F.xxhash64(s).alias("a"),
                                                     F.xxhash64(s, F.lit(1)).alias("b")))
 
