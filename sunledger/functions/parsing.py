@@ -17,12 +17,12 @@ from sunledger.functions._col import as_col
 WHITESPACE = " \t"
 
 # Shapes of raw text that each parser accepts (Java regular expressions, ASCII digits only).
-ID_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-COMPACT_DAY_PATTERN = r"^[0-9]{8}$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+COMPACT_DAY_PATTERN = r"^[0-9]{8}\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Signed degrees, minutes and seconds, such as +50:53:59 or -004:29:49.
-DMS_PATTERN = r"^([+-])([0-9]+):([0-9]{2}):([0-9]{2})$"
+DMS_PATTERN = r"^([+-])([0-9]+):([0-9]{2}):([0-9]{2})\z"
 
 
 def trim_ws(c) -> Column:

@@ -10,7 +10,6 @@ locations; by default they go under the session's warehouse directory.
 from __future__ import annotations
 
 import hashlib
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from sunledger.operators import (
     dashboard,
     geo,
     members,
+    records,
     regions,
     report,
     sampling,
@@ -228,10 +228,29 @@ def station_rank_within_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sunniest_days_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = catalog(spark, data_dir)
-    n_countries = pairs.select("CN").distinct().count()
-    return climate.sunniest_days(report.corrected_report(station_days(spark, data_dir), pairs),
-                                 k=10, max_countries=n_countries)
+    return climate.sunniest_days(corrected_rows(spark, data_dir), k=10)
+
+
+# ---------------------------------------------------------------- records and sources
+
+def station_record_gaps_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid days and longest gap of every station and year."""
+    return records.record_gaps_by_year(station_days(spark, data_dir))
+
+
+def source_overlap_days(spark: SparkSession, data_dir: str, summary_dir: str | None = None
+                        ) -> DataFrame:
+    """Readings on which two sources of a station disagree; also saves a summary per source."""
+    overlaps = records.source_overlaps(current(spark, data_dir, cluster_by_station_day=True))
+    sinks.parquet_sink(records.source_disagreement(overlaps),
+                       summary_dir or _store(spark, "source_disagreement", data_dir))
+    return overlaps
+
+
+def member_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content hashes of all archive members, to spot members that were published again."""
+    return records.member_checksums(T.read_members(spark, data_dir),
+                                    T.read_table(spark, data_dir, "sun_editions"))
 
 
 # ---------------------------------------------------------------- station series
@@ -443,20 +462,21 @@ def archive_to_report(spark: SparkSession, data_dir: str, staging_dir: str | Non
 
 def _store(spark: SparkSession, name: str, data_dir: str) -> str:
     """A store folder for ``name`` fed from ``data_dir``, so stores of different inputs differ."""
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
-    return files_dir(spark, name, slug)
+    return files_dir(spark, name, _path_key(data_dir))
+
+
+def _path_key(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:20]
 
 
 def current_readings_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None
                            ) -> DataFrame:
-    """Upsert the reading lines into the current observation store, release by release.
+    """Upsert the lines of all releases that are new or have changed into the observation store.
 
-    The earlier half of the releases is applied in one run and the rest in a second, as
-    monthly arrivals would be; a rerun finds nothing new and returns the same table.
+    A rerun finds nothing new and returns the same table.
     """
     root = store_dir or _store(spark, "current_observations", data_dir)
     lines = T.read_readings(spark, data_dir)
-    merge.merge_releases(spark, lines, root, merge.releases_up_to(lines, 0.5))
     return merge.merge_releases(spark, lines, root).select(
         "STAID", "SOUID", "DATE", "SS", "Q_SS", "released")
 
@@ -467,7 +487,6 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str, store_dir: st
     root = store_dir or _store(spark, "report_refresh", data_dir)
     lines = T.read_readings(spark, data_dir)
     pairs = catalog(spark, data_dir)
-    merge.refresh_report(spark, lines, pairs, root, merge.releases_up_to(lines, 0.5))
     return merge.refresh_report(spark, lines, pairs, root).select(*report.REPORT_COLUMNS)
 
 
@@ -495,10 +514,8 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
     The checkpoint folder is named after the output folder too, so progress recorded for one
     output is never taken as progress of another.
     """
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_")
-    store = files_dir(spark, name, slug)
-    tag = hashlib.sha1(store.encode("utf-8")).hexdigest()[:16]
-    return store, checkpoint_dir(spark, "sunledger", name, slug, tag)
+    store = _store(spark, name, data_dir)
+    return store, checkpoint_dir(spark, "sunledger", name, _path_key(store))
 
 
 def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,11 +541,12 @@ def streaming_country_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def windowed_stream_with_watermark(spark: SparkSession, data_dir: str,
-                                   delay: str = "30 days") -> DataFrame:
+                                   delay_days: int = 30) -> DataFrame:
     """Weekly valid sunshine per station from arriving reading files, late lines dropped."""
     store, ckpt = _stream_dirs(spark, "weekly_station_stream", data_dir)
     schema = T.read_readings(spark, data_dir).schema
-    return streams.weekly_station_sunshine_stream(spark, data_dir, store, ckpt, schema, delay)
+    return streams.weekly_station_sunshine_stream(spark, data_dir, store, ckpt, schema,
+                                                  delay_days)
 
 
 def member_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from sunledger.functions.parsing import (
     parse_id,
     trim_ws,
 )
-from sunledger.operators.relational import BROADCAST_MAX_ROWS, sized_broadcast
 from sunledger.sources.tables import READING_COLUMNS
 
 
@@ -79,8 +78,7 @@ def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_lines") >= F.lit(share) * total)
 
 
-def quality_mix(obs: DataFrame, pairs: DataFrame,
-                broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def quality_mix(obs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per country and year: readings that are valid, suspect, missing or anything else.
 
     Counted per station and year first; each count then goes once to every distinct country of
@@ -93,13 +91,12 @@ def quality_mix(obs: DataFrame, pairs: DataFrame,
                         F.count(F.when(q == 9, 1)).alias("n_missing"),
                         F.count(F.when(q.isNull() | ~q.isin(0, 1, 9), 1)).alias("n_other")))
     countries = pairs.select("STAID", "CN").distinct()
-    joined = per_station.join(sized_broadcast(countries, broadcast_max_rows), "STAID", "left")
+    joined = per_station.join(countries, "STAID", "left")
     return (joined.groupBy(F.col("CN").alias("Country_code"), "year")
             .agg(*[F.sum(c).alias(c) for c in ("n_valid", "n_suspect", "n_missing", "n_other")]))
 
 
-def approx_distinct_station_days(obs: DataFrame, pairs: DataFrame, rsd: float = 0.01,
-                                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def approx_distinct_station_days(obs: DataFrame, pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per country, an estimate of distinct station-days with valid readings (HyperLogLog++).
 
     Each valid reading goes to every distinct country of its station, or to null country.
@@ -108,21 +105,20 @@ def approx_distinct_station_days(obs: DataFrame, pairs: DataFrame, rsd: float =
     valid = obs.filter((F.col("Q_SS") == 0) & F.col("STAID").isNotNull()
                        & F.col("DATE").isNotNull()).select("STAID", "DATE")
     countries = pairs.select("STAID", "CN").distinct()
-    joined = valid.join(sized_broadcast(countries, broadcast_max_rows), "STAID", "left")
+    joined = valid.join(countries, "STAID", "left")
     return (joined.groupBy(F.col("CN").alias("Country_code"))
             .agg(F.approx_count_distinct(F.struct("STAID", "DATE"), rsd).cast("double")
                  .alias("station_days")))
 
 
-def stations_missing_from_catalog(obs: DataFrame, pairs: DataFrame,
-                                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def stations_missing_from_catalog(obs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Stations with valid readings but no catalog line that passes the span floor."""
     per_station = (obs.filter((F.col("Q_SS") == 0) & F.col("STAID").isNotNull())
                    .groupBy(F.col("STAID").alias("Station_id"))
                    .agg(F.count(F.lit(1)).alias("n_readings"), F.min("DATE").alias("first_day"),
                         F.max("DATE").alias("last_day")))
     known = pairs.select(F.col("STAID").alias("Station_id")).distinct()
-    return per_station.join(sized_broadcast(known, broadcast_max_rows), "Station_id", "left_anti")
+    return per_station.join(known, "Station_id", "left_anti")
 
 
 def catalog_stations_without_readings(sources: DataFrame, readings: DataFrame) -> DataFrame:
@@ -151,12 +147,11 @@ def source_spans(sources: DataFrame) -> DataFrame:
             .agg(F.min("start").alias("span_start"), F.max("stop").alias("span_stop")))
 
 
-def readings_outside_source_span(current: DataFrame, spans: DataFrame,
-                                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def readings_outside_source_span(current: DataFrame, spans: DataFrame) -> DataFrame:
     """Sources whose current readings fall before their catalog start or after their stop."""
     rows = current.select(F.col("STAID").alias("Station_id"), F.col("SOUID").alias("Source_id"),
                           "DATE")
-    joined = rows.join(sized_broadcast(spans, broadcast_max_rows), ["Station_id", "Source_id"])
+    joined = rows.join(spans, ["Station_id", "Source_id"])
     outside = joined.filter((F.col("DATE") < F.col("span_start"))
                             | (F.col("DATE") > F.col("span_stop")))
     return (outside.groupBy("Station_id", "Source_id", "span_start", "span_stop")

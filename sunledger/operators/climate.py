@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from sunledger.functions import sql_text
 from sunledger.functions.calendar import days_in_month, season_meteorological
 from sunledger.operators.geo import STATION_COORDINATES_SQL as _STATION_COORDINATES_SQL
-from sunledger.operators.relational import BROADCAST_MAX_ROWS, sized_broadcast
 
 QUANTILES = (0.1, 0.5, 0.9)
 
@@ -195,16 +194,14 @@ def day_length_hours(lat_deg, day) -> Column:
     return F.lit(24 / math.pi) * F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos_w)))
 
 
-def relative_sunshine_monthly(totals: DataFrame, latitudes: DataFrame,
-                              broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def relative_sunshine_monthly(totals: DataFrame, latitudes: DataFrame) -> DataFrame:
     """Per station and month: sunshine as a share of the possible (astronomical) day length.
 
     Comparing stations by relative sunshine removes the effect of latitude on day length, so a
     northern summer and a southern one can be compared. ``latitudes`` is ``(Station_id, lat)``;
     stations without a latitude are left out.
     """
-    rows = totals.join(sized_broadcast(latitudes.select("Station_id", "lat"),
-                                       broadcast_max_rows), "Station_id")
+    rows = totals.join(latitudes.select("Station_id", "lat"), "Station_id")
     possible = day_length_hours(F.col("lat"), F.col("DATE"))
     return (rows.groupBy("Station_id", _year().alias("year"), _month().alias("month"))
             .agg(F.count(F.lit(1)).alias("n_days"), F.sum("Sun_hours").alias("sun_hours"),
@@ -214,16 +211,13 @@ def relative_sunshine_monthly(totals: DataFrame, latitudes: DataFrame,
                                F.col("sun_hours") / F.col("possible_hours"))))
 
 
-def sunniest_days(corrected: DataFrame, k: int = 10,
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                  max_countries: int | None = None) -> DataFrame:
+def sunniest_days(corrected: DataFrame, k: int = 10) -> DataFrame:
     """Every row ranked within the top ``k`` of its country by hours, ties included.
 
     A row's rank is 1 plus the number of rows of its country with strictly more hours. The
     ranking is done on distinct ``(country, hours)`` values with their counts, so no task holds
-    a whole country; the qualifying values, at most ``k`` per country, are then broadcast and
-    joined back to the rows. ``max_countries`` (known from the catalog) proves that bound
-    without computing the values first; without it the values are counted.
+    a whole country; the qualifying values, at most ``k`` per country, are then joined back to
+    the rows.
     """
     values = (corrected.groupBy("Country_code", "Sun_hours")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -235,11 +229,7 @@ def sunniest_days(corrected: DataFrame, k: int = 10,
               .select(F.col("Country_code").alias("c"), F.col("Sun_hours").alias("v"), "rank"))
     cond = (corrected["Country_code"].eqNullSafe(F.col("c"))
             & (corrected["Sun_hours"] == F.col("v")))
-    if max_countries is not None and k * (max_countries + 1) <= broadcast_max_rows:
-        small = F.broadcast(ranked)
-    else:
-        small = sized_broadcast(ranked, broadcast_max_rows)
-    return (corrected.join(small, cond, "inner")
+    return (corrected.join(ranked, cond, "inner")
             .select("Country_code", "rank", "Station_id", "DATE", "Sun_hours"))
 
 

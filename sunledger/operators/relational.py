@@ -1,51 +1,10 @@
-"""Generic relational helpers: projections, the quality filter, size-checked joins, profiles."""
+"""Row count and width of tables, to check a stage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast. Catalog-sized sides (one row per
-# station or source) stay far below it; beyond it the join is shuffled on its keys instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep and rename columns, ``{old: new}``, in mapping order; duplicate rows stay."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
-def rename_positional(df: DataFrame, names) -> DataFrame:
-    """Replace all column names by position."""
-    return df.toDF(*names)
-
-
-def valid_only(obs: DataFrame, codes=(0,), column: str = "Q_SS") -> DataFrame:
-    """Keep rows whose quality code is one of ``codes``; null quality is dropped."""
-    return obs.filter(F.col(column).isin(*codes))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small, else leave it to shuffle."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def left_join_on(left: DataFrame, right: DataFrame, condition, broadcast_max_rows: int =
-                 BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left outer join on a condition; the right side is broadcast only when proven small."""
-    return left.join(sized_broadcast(right, broadcast_max_rows), condition, "left")
-
-
-def left_join_using(left: DataFrame, right: DataFrame, keys, broadcast_max_rows: int =
-                    BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left outer join on shared column names; each key appears once, first."""
-    return left.join(sized_broadcast(right, broadcast_max_rows), keys, "left")
-
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name, n_rows, n_columns, column_names``.
@@ -61,20 +20,3 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
-    """First ``n`` rows; with ``order_by`` (a list of Columns) the result is repeatable."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run Spark SQL over DataFrames registered as temporary views under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions before a write."""
-    return df.repartition(n)

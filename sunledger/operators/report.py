@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import sql_text
 from sunledger.functions.calendar import date_to_utc_midnight
-from sunledger.operators.relational import BROADCAST_MAX_ROWS, sized_broadcast
 
 REPORT_COLUMNS = ("Station_id", "Country_code", "DATE", "Sun_hrs", "Data_quality")
 CORRECTED_COLUMNS = ("Station_id", "Country_code", "DATE", "Sun_hours")
@@ -40,15 +39,13 @@ def distinct_pairs(pairs: DataFrame, station: str = "STAID", country: str = "CN"
             .distinct().withColumn("k", F.lit(1).cast("bigint")))
 
 
-def _attach_countries(station_days: DataFrame, counted_pairs: DataFrame,
-                      broadcast_max_rows: int) -> DataFrame:
+def _attach_countries(station_days: DataFrame, counted_pairs: DataFrame) -> DataFrame:
     """Left join station-day sums to ``(STAID, CN, k)``; null or unknown stations keep null."""
-    return station_days.join(sized_broadcast(counted_pairs, broadcast_max_rows), "STAID", "left")
+    return station_days.join(counted_pairs, "STAID", "left")
 
 
 def report_totals(obs: DataFrame, pairs: DataFrame, dedupe_catalog: bool = False,
-                  unit: str = "tenths", codes=(0,),
-                  broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  unit: str = "tenths", codes=(0,)) -> DataFrame:
     """The deployed report from typed observations and ``(STAID, CN)`` catalog pairs.
 
     Keeps readings whose ``Q_SS`` is in ``codes`` and sums ``SS`` per station, country and day;
@@ -58,7 +55,7 @@ def report_totals(obs: DataFrame, pairs: DataFrame, dedupe_catalog: bool = False
     sums = (obs.filter(F.col("Q_SS").isin(*codes))
             .groupBy("STAID", "DATE").agg(F.sum("SS").alias("S")))
     counted = distinct_pairs(pairs) if dedupe_catalog else pair_counts(pairs)
-    joined = _attach_countries(sums, counted, broadcast_max_rows)
+    joined = _attach_countries(sums, counted)
     total = F.col("S") * F.coalesce(F.col("k"), F.lit(1))
     if unit == "hours":
         total = total / 10.0
@@ -91,10 +88,9 @@ def station_countries(catalog: DataFrame, station: str = "STAID",
                            F.col(country).alias("Country_code")).distinct())
 
 
-def draft_report(metrics: DataFrame, countries: DataFrame,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def draft_report(metrics: DataFrame, countries: DataFrame) -> DataFrame:
     """Daily metrics left-joined to distinct ``(Station_id, Country_code)`` pairs."""
-    return (metrics.join(sized_broadcast(countries, broadcast_max_rows), "Station_id", "left")
+    return (metrics.join(countries, "Station_id", "left")
             .select("Station_id", "DATE", "Sun_hrs", "Data_quality", "Country_code"))
 
 
@@ -135,12 +131,11 @@ def station_day_totals(current: DataFrame, first_day: str = FIRST_DAY) -> DataFr
             .agg((F.sum("SS") / 10.0).alias("Sun_hours")))
 
 
-def corrected_report(totals: DataFrame, pairs: DataFrame,
-                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def corrected_report(totals: DataFrame, pairs: DataFrame) -> DataFrame:
     """Station-day totals joined to each distinct country of their station, else null country."""
     countries = (pairs.select(F.col("STAID").alias("Station_id"),
                               F.col("CN").alias("Country_code")).distinct())
-    return (totals.join(sized_broadcast(countries, broadcast_max_rows), "Station_id", "left")
+    return (totals.join(countries, "Station_id", "left")
             .select(*CORRECTED_COLUMNS))
 
 

@@ -61,7 +61,7 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return out.select(*READING_COLUMNS, "status", "reason")
 
 
-_COUNTRY = r"^[A-Z]{2}$"
+_COUNTRY = r"^[A-Z]{2}\z"
 
 
 def catalog_rules() -> list[tuple[str, Column]]:

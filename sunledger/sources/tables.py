@@ -30,28 +30,9 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               spread_small_inputs: bool = True) -> DataFrame:
-    """Read one table of ``data_dir``.
-
-    Parquet is split by row group, so a table stored as a few large row groups yields fewer
-    scan tasks than there are cores, and every narrow step after the scan (parsing, filtering,
-    partial aggregation) inherits that. With ``spread_small_inputs`` such a scan is spread
-    round-robin over up to ``SPREAD_FACTOR`` tasks per split, at most the default parallelism;
-    a scan that already has enough splits, as any large table does, is left alone and costs
-    no shuffle.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if spread_small_inputs:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        if splits < cores:
-            df = df.repartition(min(cores, max(splits, 1) * SPREAD_FACTOR))
-    return df
-
-
-# Tasks one under-split scan split is spread over (a 128 MB split becomes 8 MB pieces).
-SPREAD_FACTOR = 16
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of ``data_dir``, split as ``spark.sql.files.maxPartitionBytes`` says."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +40,7 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog: one line per source, small by nature, so never spread."""
-    return read_table(spark, data_dir, SOURCES, spread_small_inputs=False)
+    return read_table(spark, data_dir, SOURCES)
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:

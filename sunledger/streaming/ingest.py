@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import members as M
 from sunledger.operators import typing
-from sunledger.operators.relational import sized_broadcast
 from sunledger.operators.report import pair_counts
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream the Parquet files of table ``name`` as they arrive in ``folder``.
+
+    The table may be a file, a folder of part files, or several of either whose names begin with
+    the table's.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{name}*.parquet"))
 
 
 def run_to_end(query) -> None:
@@ -91,70 +93,44 @@ def country_daily_avg_stream(spark: SparkSession, folder: str, sources: DataFram
                              checkpoint: str, schema, name: str = "sun_readings") -> DataFrame:
     """Country means per day over the deployed report, kept current as reading files arrive.
 
-    Valid floored readings are joined to the static catalog's pair counts (a station with
-    ``k`` identical pairs counts ``k`` times, as in the report). A report row is one station's
-    sum for a country and day, so the country mean is the sum of all contributions divided by
-    the number of stations with a value, and ``station_days`` is the number of stations. Three
-    running aggregates keep those parts, all in the JVM: the sum, and two station counts made
-    exact by dropping repeated (country, day, station) keys before counting. The parts are
-    joined when the table is read.
+    The stream keeps one running sum per station and day, over valid readings that pass the 1900
+    floor. Countries are joined when the table is read: a station with ``k`` identical catalog pairs
+    counts ``k`` times its sum, as in the report.
     """
-    lines = read_stream(spark, folder, name, schema)
-    obs = typing.type_observations(lines).filter(F.col("Q_SS") == 0)
-    counted = pair_counts(typing.type_catalog(sources))
-    joined = obs.join(sized_broadcast(counted), "STAID", "left")
-    contrib = joined.select(F.col("STAID").alias("Station_id"),
-                            F.col("CN").alias("Country_code"), F.col("DATE").alias("day"),
-                            (F.col("SS") * F.coalesce("k", F.lit(1))).alias("contribution"))
-    key = ["Country_code", "day"]
-    parts = {
-        "sums": contrib.groupBy(*key).agg(F.sum("contribution").alias("total")),
-        "stations": (contrib.dropDuplicates([*key, "Station_id"])
-                     .groupBy(*key).agg(F.count(F.lit(1)).alias("station_days"))),
-        "valued": (contrib.filter(F.col("contribution").isNotNull())
-                   .dropDuplicates([*key, "Station_id"])
-                   .groupBy(*key).agg(F.count(F.lit(1)).alias("n_valued"))),
-    }
-    for part, agg in parts.items():
-        query = (agg.writeStream.outputMode("update")
-                 .option("checkpointLocation", posixpath.join(checkpoint, part))
-                 .foreachBatch(_batch_writer(posixpath.join(store, part)))
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-    sums, stations = (latest(spark, posixpath.join(store, n), key) for n in ("sums", "stations"))
-    valued = latest(spark, posixpath.join(store, "valued"), key)
-    cond = [stations[c].eqNullSafe(sums[c]) for c in key]
-    out = stations.join(sums, cond, "left").select(
-        *[stations[c] for c in key], sums["total"], stations["station_days"])
-    cond = [out[c].eqNullSafe(valued[c]) for c in key]
-    return out.join(valued, cond, "left").select(
-        *[out[c] for c in key], (out["total"] / valued["n_valued"]).alias("avg_sun"),
-        out["station_days"])
+    obs = typing.type_observations(read_stream(spark, folder, name, schema))
+    sums = obs.filter(F.col("Q_SS") == 0).groupBy("STAID", "DATE").agg(F.sum("SS").alias("total"))
+    query = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(_batch_writer(store)).trigger(availableNow=True).start())
+    run_to_end(query)
+    rows = latest(spark, store, ["STAID", "DATE"]).join(
+        pair_counts(typing.type_catalog(sources)), "STAID", "left")
+    return (rows.groupBy(F.col("CN").alias("Country_code"), F.col("DATE").alias("day"))
+            .agg(F.avg(F.col("total") * F.coalesce("k", F.lit(1))).alias("avg_sun"),
+                 F.count(F.lit(1)).alias("station_days")))
 
 
 def weekly_station_sunshine_stream(spark: SparkSession, folder: str, store: str,
-                                   checkpoint: str, schema, delay: str = "30 days",
+                                   checkpoint: str, schema, delay_days: int = 30,
                                    name: str = "sun_readings") -> DataFrame:
-    """Weekly valid sunshine per station; lines later than ``delay`` after their week are dropped.
+    """Weekly valid sunshine per station, without lines that came too late.
 
-    Event time is the reading day. The watermark trails the latest day seen by ``delay``;
-    a week is emitted once the watermark passes its end, and lines for weeks already behind
-    the watermark are dropped. Sunshine is in tenths of an hour, as read.
+    A line is late when its release is more than ``delay_days`` after the end of its week. That
+    depends on the line alone, so the result is the same however the lines are batched, and weeks of
+    any age count, also before 1970. Sunshine is in tenths of an hour, as read.
     """
-    lines = read_stream(spark, folder, name, schema)
-    valid = (typing.parse_readings(lines)
-             .filter((F.col("Q_SS") == 0) & F.col("DATE").isNotNull() & F.col("STAID").isNotNull())
-             .withColumn("day", F.col("DATE").cast("timestamp")))
-    weekly = (valid.withWatermark("day", delay)
-              .groupBy(F.window("day", "7 days"), F.col("STAID").alias("Station_id"))
+    lines = typing.parse_readings(read_stream(spark, folder, name, schema), keep=("released",))
+    week = F.window(F.col("DATE").cast("timestamp"), "7 days")
+    weekly = (lines.filter((F.col("Q_SS") == 0) & F.col("STAID").isNotNull())
+              .select(F.col("STAID").alias("Station_id"), "SS", "released",
+                      F.to_date(week["start"]).alias("week_start"),
+                      F.to_date(week["end"]).alias("week_end"))
+              .filter(F.col("released") <= F.date_add("week_end", delay_days).cast("timestamp"))
+              .groupBy("Station_id", "week_start", "week_end")
               .agg(F.sum("SS").alias("sun_tenths"), F.count(F.lit(1)).alias("n_lines")))
-    flat = weekly.select("Station_id", F.to_date(F.col("window.start")).alias("week_start"),
-                         F.to_date(F.col("window.end")).alias("week_end"), "sun_tenths",
-                         "n_lines")
-    query = (flat.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(store))
+    query = (weekly.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(_batch_writer(store)).trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(store)
+    return latest(spark, store, ["Station_id", "week_start", "week_end"])
 
 
 # ---------------------------------------------------------------- archive members

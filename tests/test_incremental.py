@@ -47,6 +47,48 @@ def test_merge_in_reverse_release_order(spark, small, tmp_path):
                 merge.CURRENT_READINGS_MERGE_SQL, small)
 
 
+@pytest.mark.parametrize("first_part", [0, 1])
+def test_a_release_in_two_parts_loses_no_line(spark, tmp_path, first_part):
+    import datetime as dt
+
+    # Made-up lines of one release.
+    lines = [("1", "2", f"2020010{d}", str(10 * d), "0", "m", dt.datetime(2020, 2, 1)) for d in (1, 2)]
+    schema = ("staid string, souid string, date string, ss string, q_ss string, member string,"
+              " released timestamp")
+    parts = [spark.createDataFrame([line], schema) for line in lines]
+    pairs = spark.createDataFrame([(1, "DE")], "STAID long, CN string")
+    store, report = str(tmp_path / "store"), str(tmp_path / "report")
+    for part in (parts[first_part], parts[1 - first_part]):
+        current = merge.merge_releases(spark, part, store)
+        totals = merge.refresh_report(spark, part, pairs, report)
+    assert sorted(r.SS for r in current.collect()) == [10, 20]
+    assert sorted(r.Sun_hrs for r in totals.collect()) == [10, 20]
+
+
+def test_weekly_stream_drops_only_late_lines(spark, tmp_path):
+    import datetime as dt
+
+    def line(day, released, ss):   # made up for this test
+        return ("1", "2", day, ss, "0", "m", dt.datetime.fromisoformat(released))
+
+    # The week of 2020-01-02 ends on 2020-01-09, and lines may come 30 days later.
+    lines = [line("20200103", "2020-02-08", "5"), line("20200104", "2020-02-09", "7"),
+             line("19500105", "1950-01-20", "3"), line("19500106", "2020-02-01", "9")]
+    schema = ("staid string, souid string, date string, ss string, q_ss string, member string,"
+              " released timestamp")
+    results = []
+    for name, batches in (("one", [lines]), ("three", [lines[:1], lines[1:3], lines[3:]])):
+        table = tmp_path / name / "sun_readings.parquet"
+        for batch in batches:      # the table is a folder that gains part files between runs
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(str(table))
+            out = streams.weekly_station_sunshine_stream(
+                spark, str(tmp_path / name), str(tmp_path / f"{name}-s"), str(tmp_path / f"{name}-c"),
+                spark.createDataFrame([], schema).schema)
+        results.append(sorted((str(r.week_start), r.sun_tenths, r.n_lines) for r in out.collect()))
+    assert results[0] == results[1]
+    assert [r[1:] for r in results[0]] == [(3, 1), (5, 1)]
+
+
 def test_incremental_report_equals_full_report(spark, folder, tmp_path):
     lines = T.read_readings(spark, folder)
     pairs = jobs.catalog(spark, folder)
