@@ -25,8 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
-DICTIONARY_BYTES = 16_000
-LEVEL = 1
+DICTIONARY_BYTES = 8_000
+#: Fixed, since the compressor's own choice changes with the size of the dictionary.
+COMPRESSION = {"window_log": 15, "chain_log": 14, "hash_log": 15, "search_log": 1, "min_match": 5,
+               "target_length": 0, "strategy": zstandard.STRATEGY_FAST, "write_content_size": False,
+               "write_checksum": False, "write_dict_id": False}
 #: Labelled documents to learn from, at most, and windows from each, spread over all of its text.
 SAMPLE_DOCS, SAMPLE_WINDOWS = 8_000, 300
 #: Log-likelihood ratio from which a piece counts as typical of toxic text, and its least excess.
@@ -60,9 +63,9 @@ class Model:
 @cache
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     held = zstandard.ZstdCompressionDict(dictionary)
-    held.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False,
-                                    write_checksum=False, write_dict_id=False)
+    parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
+    held.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=held, compression_params=parameters)
 
 
 def figures(parts: list[bytes], model: Model) -> list[float]:
@@ -79,36 +82,53 @@ def _curve(x: float | np.ndarray) -> float | np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _pieces(parts: list[bytes]) -> set[bytes]:
-    """Words with the spaces around them, and beginnings of words with the space before."""
-    out = set()
-    for word in {w for p in parts for w in p.split()}:
-        word = b" " + word + b" "
-        out.add(word)
-        out.update(word[:k] for k in PIECE_BYTES if k < len(word))
-    return out
+def _pieces(word: bytes) -> list[bytes]:
+    """A word with the spaces around it, and its beginnings with the space before."""
+    word = b" " + word + b" "
+    return [word, *(word[:k] for k in PIECE_BYTES if k < len(word))]
+
+
+def _texts_with(texts: list[list[bytes]]) -> Counter:
+    """How many texts hold each piece."""
+    return Counter(p for parts in texts for p in
+                   {p for word in {w for part in parts for w in part.split()} for p in _pieces(word)})
+
+
+def _contexts(texts: list[list[bytes]], pieces: set[bytes]) -> dict[bytes, int]:
+    """How many different words follow each of the pieces."""
+    after: dict[bytes, set[bytes]] = {p: set() for p in pieces}
+    for part in (part for parts in texts for part in parts):
+        words = part.split()
+        for word, following in zip(words, words[1:]):
+            for piece in pieces.intersection(_pieces(word)):
+                after[piece].add(following)
+    return {p: len(words) for p, words in after.items()}
 
 
 def typical_pieces(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
-    """Pieces that far more toxic than ordinary texts hold, the most telling first."""
-    held, usual = (Counter(p for parts in side for p in _pieces(parts)) for side in
-                   (toxic, ordinary))
+    """Pieces that far more toxic than ordinary texts hold, the most telling first.
+
+    A piece counts as often as different words follow it, at most: what stands in many copies of
+    one text is followed by the same word in all of them.
+    """
+    held, usual = _texts_with(toxic), _texts_with(ordinary)
     n, m = len(toxic), len(ordinary)
 
     def fit(k: int, of: int, share: float) -> float:
         return (k and k * math.log(share)) + (of - k and (of - k) * math.log(1 - share))
 
-    ranked = []
-    for piece, k in held.items():
-        j = usual[piece]
-        if k >= 3 and k * m > EXCESS * j * n:
-            both = (k + j) / (n + m)
-            ratio = 2 * (fit(k, n, k / n) + fit(j, m, j / m) - fit(k, n, both) - fit(j, m, both))
-            if ratio > TYPICAL:
-                ranked.append((-ratio, -len(piece), piece))
+    def ratio(k: int, j: int) -> float:
+        if k < 3 or k * m <= EXCESS * j * n:
+            return 0.0
+        both = (k + j) / (n + m)
+        return 2 * (fit(k, n, k / n) + fit(j, m, j / m) - fit(k, n, both) - fit(j, m, both))
+
+    likely = {p for p, k in held.items() if ratio(k, usual[p]) > TYPICAL}
+    ranked = sorted((-ratio(min(held[p], k), usual[p]), -len(p), p)
+                    for p, k in _contexts(toxic, likely).items())
     kept: list[bytes] = []
-    for _, _, piece in sorted(ranked):
-        if not any(piece in k or k in piece for k in kept):
+    for worth, _, piece in ranked:
+        if -worth > TYPICAL and not any(piece in k or k in piece for k in kept):
             kept.append(piece)
     return kept
 
