@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from sunledger import sinks
 from sunledger.operators import (
     audit,
+    blending,
     climate,
     dashboard,
     geo,
+    history,
     members,
     records,
     regions,
@@ -138,6 +140,24 @@ def corrected_report(spark: SparkSession, data_dir: str, table: str = "corrected
     return spark.table(table)
 
 
+def report_warehouse_load(spark: SparkSession, data_dir: str, connector: str | None = None,
+                          options: dict[str, str] | None = None, table: str = REPORT_TABLE,
+                          temporary_location: str | None = None) -> DataFrame:
+    """Load the deployed report into an external warehouse, replacing ``table`` there.
+
+    Without a ``connector`` a Parquet folder named after the table stands in for the warehouse.
+    """
+    target = table if connector else files_dir(spark, "warehouse", table)
+    return sinks.warehouse_sink(deployed_report_rows(spark, data_dir), target,
+                                connector or "parquet", options, temporary_location)
+
+
+def report_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day totals that each release added, changed or removed."""
+    return history.report_changes(
+        typing.parse_readings(T.read_readings(spark, data_dir), keep=("released",)))
+
+
 # ---------------------------------------------------------------- dashboard tables
 
 def avg_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,11 +270,36 @@ def source_overlap_days(spark: SparkSession, data_dir: str, summary_dir: str | N
 def member_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hashes of all archive members, to spot members that were published again."""
     return records.member_checksums(T.read_members(spark, data_dir),
-                                    T.read_table(spark, data_dir, "sun_editions"))
+                                    T.read_table(spark, data_dir, T.EDITIONS))
+
+
+def source_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every source's catalog line over the editions of its archive."""
+    return history.source_versions(T.read_table(spark, data_dir, T.EDITIONS))
+
+
+def member_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every station member's lines from archive to report."""
+    return staging.member_loads(T.read_members(spark, data_dir))
 
 
 # ---------------------------------------------------------------- station series
 
+def blended_station_series(spark: SparkSession, data_dir: str, max_km: float = 100.0,
+                           table: str = "blended_station_series") -> DataFrame:
+    """A continuous series per station, saved as the catalog table ``table``."""
+    series_ = blending.blended_series(current(spark, data_dir), nearest_station(spark, data_dir),
+                                      max_km)
+    sinks.table_sink(series_, table)
+    return spark.table(table)
+
+
+def gridded_monthly_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sunshine on a one-degree grid."""
+    return blending.monthly_grid(station_days(spark, data_dir),
+                                 geo.station_positions(station_coordinates(spark, data_dir)))
+
+
 def gap_fill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gap_fill_linear(station_days(spark, data_dir))
 

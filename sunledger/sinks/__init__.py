@@ -38,6 +38,22 @@ def table_sink(df: DataFrame, table: str, format: str = "parquet", partition_by=
     w.saveAsTable(table)
 
 
+def warehouse_sink(df: DataFrame, target: str, connector: str, options: dict[str, str] | None = None,
+                   temporary_location: str | None = None) -> DataFrame:
+    """Replace a table outside the session's catalog through a connector; returns it as read back.
+
+    ``target`` is what the connector takes as the place to save to, such as a table name or a path;
+    ``options`` go to it unchanged. With a ``temporary_location`` the rows are computed into files
+    there first, so that a job that fails earlier leaves the table alone and a connector that reads
+    its input twice doesn't compute it twice.
+    """
+    if temporary_location:
+        parquet_sink(df, temporary_location)
+        df = df.sparkSession.read.parquet(temporary_location)
+    df.write.format(connector).options(**(options or {})).mode("overwrite").save(target)
+    return df.sparkSession.read.format(connector).options(**(options or {})).load(target)
+
+
 def member_text_sink(lines: DataFrame, path: str, keys=("archive", "file"),
                      order_col: str = "line_no", text_col: str = "line") -> None:
     """Write one text file per staged member, its lines in order.

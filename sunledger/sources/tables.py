@@ -5,6 +5,7 @@
 * ``sun_readings``  reading lines split into five text fields, plus member and release time
 * ``sun_sources``   catalog lines split into twelve text fields
 * ``sun_members``   whole archive members: archive, member path, modification time, bytes
+* ``sun_editions``  the same for archives published several times, with the time of each
 
 Only the columns a plan uses are read: Catalyst prunes the scan to them.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 READINGS = "sun_readings"
 SOURCES = "sun_sources"
 MEMBERS = "sun_members"
+EDITIONS = "sun_editions"
 
 READING_FIELDS = ("staid", "souid", "date", "ss", "q_ss")
 READING_COLUMNS = READING_FIELDS + ("member", "released")
