@@ -117,3 +117,15 @@ def test_suspect_scores_rank_outliers_first_on_held_out_readings(spark):
     assert pos and neg
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.85, auc
+
+
+def test_neighbourhood_means_leave_out_a_stations_own_value(spark):
+    day = dt.date(2001, 1, 1)
+    totals = spark.createDataFrame([(1, day, 2.0), (2, day, 4.0), (3, day, 9.0), (5, day, 7.0)],
+                                   "Station_id long, DATE date, Sun_hours double")
+    positions = spark.createDataFrame(
+        [(1, 50.0, 179.9), (2, 50.1, -179.9), (3, 50.2, 179.8), (4, 50.0, 180.0), (5, 10.0, 10.0)],
+        "Station_id long, lat double, lon double")
+    got = {r.Station_id: (r.n_neighbours, r.nb_mean) for r in
+           regions.neighbourhood_means(totals, positions, radius_km=100).collect()}
+    assert got == {1: (2, 6.5), 2: (2, 5.5), 3: (2, 3.0), 4: (3, 5.0)}
