@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from sunledger.llm.storage import written_table
 
 #: Hash values are cut to so many bits, which a double holds exactly.
 UNIT_BITS = 52
+#: A document's copies are numbered in runs of so many, so that no long list is held in memory.
+RUN = 4096
 
 
 def unit_hash(*of: Column | str, seed: int) -> Column:
@@ -26,20 +30,29 @@ def unit_hash(*of: Column | str, seed: int) -> Column:
             / F.lit(float(1 << UNIT_BITS)))
 
 
+def lowest_count(rate: Column) -> Column:
+    """The first count in :func:`poisson_steps`; smaller ones have a chance of less than 1e-16."""
+    return F.greatest(F.floor(rate - 10 * F.sqrt(rate) - 20), F.lit(0).cast("long"))
+
+
 def poisson_steps(rate: Column) -> Column:
-    """The Poisson distribution's cumulative chances of 0, 1, 2, ... up to all but 1e-16.
+    """The Poisson distribution's cumulative chances of the counts that a draw can reach.
 
-    A rate up to 500 is right; above it the first chance would be too small for a double.
+    They begin with :func:`lowest_count` and end where all but 1e-16 is covered. Each chance follows
+    from the one before it in logarithms, so that a high rate is as right as a low one.
     """
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20)
-    start = F.struct(F.exp(-rate).alias("chance"), F.array(F.exp(-rate)).alias("steps"))
+    @F.pandas_udf("array<double>")
+    def steps(rates: pd.Series, lowest: pd.Series) -> pd.Series:
+        def of(rate: float, first: int) -> np.ndarray:
+            counts = np.arange(first + 1, np.ceil(rate + 10 * np.sqrt(rate) + 20) + 1)
+            with np.errstate(divide="ignore"):      # a rate of 0 leaves only the count 0
+                logs = np.cumsum(np.concatenate(([0.0], np.log(rate / counts))))
+            chances = np.cumsum(np.exp(logs - logs.max()))
+            return chances / chances[-1]
 
-    def add(done: Column, k: Column) -> Column:
-        chance = done["chance"] * rate / k
-        return F.struct(chance.alias("chance"), F.concat(
-            done["steps"], F.array(F.element_at(done["steps"], -1) + chance)).alias("steps"))
+        return pd.Series([of(r, k) for r, k in zip(rates, lowest)], dtype=object)
 
-    return F.aggregate(F.sequence(F.lit(1).cast("long"), last), start, add, lambda s: s["steps"])
+    return steps(rate, lowest_count(rate))
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None,
@@ -74,13 +87,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     alike. An empty table gives an empty mix.
     """
     rates = repetition_rates(docs, weights, epochs).select(
-        F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+        F.col("source").alias("_source"), lowest_count(F.col("rate")).alias("_lowest"),
+        poisson_steps(F.col("rate")).alias("_steps"))
     point = unit_hash("doc_id", "text", seed=seed)
-    copies = F.size(F.filter("_steps", lambda chance: chance <= F.col("_point")))
+    copies = (F.col("_lowest") + F.size(
+        F.filter("_steps", lambda chance: chance <= F.col("_point")))).cast("int")
+    run = F.sequence(F.col("_first"), F.least(F.col("_copies"), F.col("_first") + (RUN - 1)))
     drawn = (docs.withColumn("_point", point)
              .join(rates, docs["source"].eqNullSafe(F.col("_source")))
              .withColumn("_copies", copies).where("_copies > 0")
-             .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy")))
+             .select(*docs.columns, "_copies", F.explode(
+                 F.sequence(F.lit(1), "_copies", F.lit(RUN))).alias("_first"))
+             .select(*docs.columns, F.explode(run).alias("copy")))
     place = F.xxhash64(F.lit(seed), "copy", "doc_id", "text")
     return (drawn.withColumn("_place", place).repartition("_place")
             .sortWithinPartitions("_place").drop("_place"))

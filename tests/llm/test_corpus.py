@@ -45,6 +45,25 @@ def test_mix_reaches_its_weights(make_docs):
     assert counts["b"] == pytest.approx(5_000, rel=0.05)
 
 
+@pytest.mark.parametrize("rate", [0.0, 300.0, 1000.0, 3e6])
+def test_poisson_steps_have_the_right_mean_and_spread(spark, rate):
+    row = spark.range(1).select(mixing.lowest_count(F.lit(rate)).alias("lowest"),
+                                mixing.poisson_steps(F.lit(rate)).alias("steps")).first()
+    chance = np.diff(row.steps, prepend=0.0)
+    off = row.lowest + np.arange(len(chance)) - rate
+    assert (chance * off).sum() == pytest.approx(0, abs=1e-6 * rate + 1e-9)
+    assert (chance * off ** 2).sum() == pytest.approx(rate, rel=1e-6)
+
+
+def test_mix_repeats_small_sources_at_high_rates(make_docs):
+    docs = make_docs(*((i, "x" * 99, "small") for i in range(50)), (99, "y" * 9_999_999, "large"))
+    mixed = mixing.mix_sources(docs).where("source = 'small'")
+    counts = [r["count"] for r in mixed.groupBy("doc_id").count().collect()]
+    assert len(counts) == 50 and len(set(counts)) > 10
+    assert np.mean(counts) == pytest.approx(1001, rel=0.02)
+    assert mixed.select("doc_id", "copy").distinct().count() == sum(counts)
+
+
 def test_mix_is_reproducible_and_takes_odd_rows(odd_docs, make_docs):
     first, again = (sorted(map(str, mixing.mix_sources(odd_docs, seed=4).collect()))
                     for _ in range(2))
