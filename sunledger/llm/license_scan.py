@@ -1,7 +1,8 @@
 """Licenses that texts name, by ordered signature rules.
 
-A rule is a pattern for one way of naming one license. Rules are tried only on the lines around a
-keyword that all of them need, and a license's rules only where its own name stands. Where finds
+A rule is a pattern for one way of naming one license. One pattern made of
+all rules picks the lines that hold a find; only there the rules are tried one by one, and a
+license's rules only where its own name stands. Where finds
 overlap, one that lies inside another is dropped, since "GNU General Public License" inside "GNU
 Lesser General Public License" names no license of its own; of two that cover the same words the
 rule that comes first stands. Everything runs as column expressions.
@@ -24,7 +25,8 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Label, a text that every mention holds, and the license's names as a pattern, in lower case.
 LICENSES = (
-    ("agpl-3", "affero", r"(?:gnu )?affero general public license|agpl(?:[ -]?v?3(?:\.0)?)?"),
+    ("agpl-3", "affero", r"(?:gnu )?affero general public license"),
+    ("agpl-3", "agpl", r"agpl(?:[ -]?v?3(?:\.0)?)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl", "lgpl", r"lgpl(?:[ -]?v?[23](?:\.[01])?)?"),
     ("gpl-3", "gnu", r"gnu (?:general public license|gpl),? (?:version |v)?3(?:\.0)?"),
@@ -46,7 +48,8 @@ LICENSES = (
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("artistic", "artistic", r"artistic license"),
-    ("boost", "boost", r"boost software license|bsl-1\.0"),
+    ("boost", "boost", r"boost software license"),
+    ("boost", "bsl", r"bsl-1\.0"),
     ("cc0", "cc0", r"cc0(?:[ -]1\.0)?"),
     ("cc-by-nc-nd", "nc", r"cc[ -]by-nc-nd(?: \d\.\d)?"),
     ("cc-by-nc-sa", "nc", r"cc[ -]by-nc-sa(?: \d\.\d)?"),
@@ -70,9 +73,6 @@ FORMS = (
     (r"(?:{}) licen[cs]ed?", 0.6),
 )
 
-#: What every rule needs in its line, in any case.
-KEYWORDS = r"(?i)licen[cs]e|released under|gpl|cc" + GAP + "by|creative commons|under the|subject to"
-
 
 class Rule(NamedTuple):
     """One way of naming one license."""
@@ -89,6 +89,12 @@ def rules() -> list[Rule]:
             for form, sure in FORMS for label, needs, names in LICENSES]
 
 
+def any_rule() -> str:
+    """A pattern that finds something exactly where one of the rules does."""
+    names = "|".join(names for _, _, names in LICENSES)
+    return rf"\b(?:{'|'.join(form.format(names) for form, _ in FORMS)})\b"
+
+
 def _finds(line: Column) -> Column:
     """Every rule's find in a line, with its place; null where a rule finds nothing."""
     by_need: dict[str, list[Column]] = {}
@@ -138,14 +144,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    gated = docs.select("doc_id", text.alias("text"), text.rlike(KEYWORDS).alias("named"),
+    phrase = "|".join(GAP.join(p.split()) for p in PHRASES)
+    gated = docs.select("doc_id", text.alias("text"), text.rlike(f"(?i){phrase}").alias("named"),
                         F.regexp_count(text, F.lit(WORD + "+")).cast("long").alias("n_words"))
-    lines = F.transform(F.filter(F.split("text", r"\n"), lambda s: s.rlike(KEYWORDS)), lambda s:
-                        F.lower(F.regexp_replace(s, r"\s+", " ")))
+    lines = F.filter(F.transform(F.split("text", r"\n"), lambda s: F.lower(F.regexp_replace(
+        s, r"\s+", " "))), lambda s: s.rlike(any_rule()))
     places = F.array(*(_phrase_places(F.col("text"), F.col("n_words"), p) for p in PHRASES))
     finds = F.flatten(F.transform(lines, lambda s: _outermost(_finds(s))))
     found = gated.select("doc_id", "n_words", F.when(F.col("named"), places).alias("places"),
-                         F.when(F.col("named"), finds).alias("finds"))
+                         finds.alias("finds"))
     labels = F.array(*(F.when(F.get("places", F.lit(i))["count"] > 0, F.lit(label))
                        for i, label in enumerate(PHRASES.values())))
     none = F.array().cast("array<string>")
