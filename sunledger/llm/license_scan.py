@@ -1,11 +1,11 @@
 """Licenses that texts name, by ordered signature rules.
 
-A rule is a pattern for one way of naming one license. One pattern made of
-all rules picks the lines that hold a find; only there the rules are tried one by one, and a
-license's rules only where its own name stands. Where finds
-overlap, one that lies inside another is dropped, since "GNU General Public License" inside "GNU
-Lesser General Public License" names no license of its own; of two that cover the same words the
-rule that comes first stands. Everything runs as column expressions.
+A rule is a pattern for one way of naming one license. A text is searched with its line ends turned
+into spaces, since notices are often wrapped. One pattern made of all rules picks the sentences that
+hold a find; only there the rules are tried one by one, and a license's rules only where its own name
+stands. Where finds overlap, one that lies inside another is dropped, since "GNU General Public
+License" inside "GNU Lesser General Public License" names no license of its own; of two that cover
+the same words the rule that comes first stands. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -73,6 +73,10 @@ FORMS = (
     (r"(?:{}) licen[cs]ed?", 0.6),
 )
 
+#: Where a text can be cut without cutting a find: no name or form goes on after a full stop and a
+#: space, but for "v. 2".
+SENTENCE_END = r"(?<!\bv)\. "
+
 
 class Rule(NamedTuple):
     """One way of naming one license."""
@@ -95,29 +99,53 @@ def any_rule() -> str:
     return rf"\b(?:{'|'.join(form.format(names) for form, _ in FORMS)})\b"
 
 
-def _finds(line: Column) -> Column:
-    """Every rule's find in a line, with its place; null where a rule finds nothing."""
-    by_need: dict[str, list[Column]] = {}
-    for order, rule in enumerate(rules()):
-        found = F.regexp_extract(line, rule.pattern, 0)
-        by_need.setdefault(rule.needs, []).append(F.when(found != "", F.struct(
-            F.lit(rule.label).alias("label"), F.lit(rule.sure).alias("sure"),
-            F.lit(order).alias("order"), F.instr(line, found).alias("start"),
-            (F.instr(line, found) + F.length(found)).alias("end"))))
-    kind = "array<struct<label:string,sure:double,order:int,start:int,end:int>>"
-    return F.flatten(F.array(*(F.when(F.contains(line, F.lit(need)), F.array(*finds).cast(kind))
-                               .otherwise(F.array().cast(kind)) for need, finds in by_need.items())))
+def _finds(sentence: Column) -> Column:
+    """All finds of every rule in a sentence: where they start and end, and the rule."""
+    known = F.array(*(F.struct(
+        F.lit(order).alias("order"), F.lit(rule.needs).alias("needs"),
+        F.lit(rule.pattern).alias("pattern"), F.lit(rule.label).alias("label"),
+        F.lit(rule.sure).alias("sure")) for order, rule in enumerate(rules())))
+    nothing = F.array().cast(
+        "array<struct<start:int,back:int,order:int,label:string,sure:double>>")
+
+    def of_rule(rule: Column) -> Column:
+        # The texts between the finds tell where each of them starts.
+        sizes = F.zip_with(F.split(sentence, rule["pattern"], -1),
+                           F.regexp_extract_all(sentence, rule["pattern"], F.lit(0)),
+                           lambda gap, find: F.struct(F.length(gap).alias("gap"),
+                                                      F.length(find).alias("find")))
+
+        def add(done: Column, size: Column) -> Column:
+            start = done["at"] + size["gap"]
+            end = start + size["find"]
+            find = F.struct(start.alias("start"), (-end).alias("back"), rule["order"].alias("order"),
+                            rule["label"].alias("label"), rule["sure"].alias("sure"))
+            return F.struct(end.alias("at"), F.when(end.isNull(), done["finds"]).otherwise(
+                F.concat(done["finds"], F.array(find))).alias("finds"))
+
+        return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), nothing.alias("finds")), add,
+                           lambda done: done["finds"])
+
+    return F.flatten(F.transform(
+        F.filter(known, lambda rule: F.contains(sentence, rule["needs"])), of_rule))
 
 
 def _outermost(finds: Column) -> Column:
-    """Drop finds that lie inside another, and of equal ones all but the first rule's."""
-    def inside(a: Column, b: Column) -> Column:
-        wider = (b["end"] - b["start"]) > (a["end"] - a["start"])
-        return (b["start"] <= a["start"]) & (b["end"] >= a["end"]) & (
-            wider | ((b["end"] - b["start"] == a["end"] - a["start"]) & (b["order"] < a["order"])))
+    """The labels of finds that don't lie inside another, and how sure the surest of them is.
+
+    Of equal finds the first rule's counts. In order of their starts, the longest first, a find lies
+    inside another if one before it ends no earlier.
+    """
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("labels"),
+                     F.lit(0.0).alias("sure"))
+
+    def add(done: Column, find: Column) -> Column:
+        return F.when(-find["back"] <= done["end"], done).otherwise(F.struct(
+            (-find["back"]).alias("end"),
+            F.array_union(done["labels"], F.array(find["label"])).alias("labels"),
+            F.greatest(done["sure"], find["sure"]).alias("sure")))
 
-    found = F.filter(finds, lambda f: f.isNotNull())
-    return F.filter(found, lambda a: ~F.exists(found, lambda b: inside(a, b)))
+    return F.aggregate(F.array_sort(finds), start, add)
 
 
 def _phrase_places(text: Column, n_words: Column, phrase: str) -> Column:
@@ -147,17 +175,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     phrase = "|".join(GAP.join(p.split()) for p in PHRASES)
     gated = docs.select("doc_id", text.alias("text"), text.rlike(f"(?i){phrase}").alias("named"),
                         F.regexp_count(text, F.lit(WORD + "+")).cast("long").alias("n_words"))
-    lines = F.filter(F.transform(F.split("text", r"\n"), lambda s: F.lower(F.regexp_replace(
-        s, r"\s+", " "))), lambda s: s.rlike(any_rule()))
+    plain = F.lower(F.regexp_replace("text", r"\s{2,}|[^\S ]", " "))
+    sentences = F.filter(F.split(plain, SENTENCE_END), lambda s: s.rlike(any_rule()))
     places = F.array(*(_phrase_places(F.col("text"), F.col("n_words"), p) for p in PHRASES))
-    finds = F.flatten(F.transform(lines, lambda s: _outermost(_finds(s))))
     found = gated.select("doc_id", "n_words", F.when(F.col("named"), places).alias("places"),
-                         finds.alias("finds"))
+                         F.transform(sentences, lambda s: _outermost(_finds(s))).alias("finds"))
     labels = F.array(*(F.when(F.get("places", F.lit(i))["count"] > 0, F.lit(label))
                        for i, label in enumerate(PHRASES.values())))
     none = F.array().cast("array<string>")
     base = F.array_sort(F.array_distinct(F.array_compact(labels)))
-    by_rule = F.coalesce(F.transform("finds", lambda f: f["label"]), none)
+    by_rule = F.flatten(F.transform("finds", lambda f: f["labels"]))
     return found.select(
         "doc_id", "n_words",
         F.coalesce(F.aggregate("places", F.lit(0), lambda n, p: n + p["count"]), F.lit(0))
