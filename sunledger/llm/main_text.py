@@ -19,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas "
+HIDDEN = frozenset("script style noscript template svg math title iframe object canvas "
                    "select textarea button".split())
+#: Those whose content is code: without an end tag they go on to the end of the page.
+CODE = frozenset("script style".split())
+#: Those that may hold others of their kind.
+NESTING = frozenset("template object".split())
 #: Elements that begin and end a block.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
@@ -50,6 +54,8 @@ LINKED, STOPS, LONG_WORDS = 0.5, 0.2, 10
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
+_BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
+_HIDDEN_TAGS = {tag: re.compile(rf"<(/?){tag}\b[^>]*>", re.I) for tag in HIDDEN}
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")   # "siteHeader" and "site-header" have two
 _WORD = re.compile(r"\w+")
@@ -81,6 +87,20 @@ def _is_clutter(tag: str, attributes: str) -> bool:
     return any(w.lower() in CLUTTER_WORDS for w in words)
 
 
+def _end_of_hidden(html: str, tag: str, at: int) -> int:
+    """Where a hidden element ends whose content begins at ``at``.
+
+    One without an end tag ends before the next block-level tag or the next element of its kind.
+    """
+    other = next((m for m in _HIDDEN_TAGS[tag].finditer(html, at)
+                  if m[1] or tag not in CODE | NESTING), None)
+    if other and other[1]:
+        return other.end()
+    if tag in CODE:
+        return len(html)
+    return min((m.start() for m in (other, _BLOCK_TAG.search(html, at)) if m), default=len(html))
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with white space still as it stands.
 
@@ -88,28 +108,24 @@ def page_blocks(html: str) -> list[Block]:
     passed over, as browsers do.
     """
     root = Part("", False, False, 0)
-    parts, blocks, hidden, links, at = [root], [Block(root)], "", 0, 0
+    parts, blocks, links, at = [root], [Block(root)], 0, 0
 
     def add(text: str) -> None:
-        if text and not hidden:
+        if text:
             text = unescape(text)
             blocks[-1].text.append(text)
             blocks[-1].linked += len(text.strip()) if links else 0
 
-    end_of_hidden = None
-    while match := (end_of_hidden or _TAG).search(html, at):
+    while match := _TAG.search(html, at):
         add(html[at:match.start()])
         at = match.end()
-        if end_of_hidden:
-            hidden, end_of_hidden = "", None
-            continue
         tag = (match[2] or match[5] or "").lower()
         if not tag:
             continue
         closes, attributes = bool(match[1] or match[4]), match[3] or match[6] or ""
         if tag in HIDDEN:
             if not closes and not attributes.endswith("/"):
-                hidden, end_of_hidden = tag, re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I)
+                at = _end_of_hidden(html, tag, at)
             continue
         if tag == "a":
             links = 0 if closes else 1
@@ -132,7 +148,7 @@ def page_blocks(html: str) -> list[Block]:
                 blocks.append(Block(Part("p", True, False, len(blocks))))
                 continue
             blocks.append(Block(parts[-1]))
-    add("" if hidden else html[at:])
+    add(html[at:])
     return blocks
 
 
