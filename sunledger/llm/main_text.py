@@ -6,6 +6,9 @@ links are clutter, long blocks with enough stop words are text. Short blocks and
 stop words stay undecided. The second pass gives them the label of the nearest decided block of the
 same part of the page, so that a short line between two paragraphs stays and one between two menus
 goes.
+
+Wrappers of the text are often named after what lies beside it, as in "has-sidebar". So the name of a
+part marks it as clutter only if the part doesn't hold the page's text itself.
 """
 
 from __future__ import annotations
@@ -41,6 +44,12 @@ CLUTTER_WORDS = frozenset(
     "menu menubar modal nav navbar navigation newsletter notice notices popup promo related replies "
     "reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
+#: Those of them that wrappers of the text are often named after.
+LAYOUT_WORDS = frozenset(
+    "ad ads banner form header menu menubar nav navbar navigation search share sharing sidebar "
+    "social toolbar widget".split())
+#: Elements that hold the page's text whatever their names are.
+WHOLE = frozenset("html body main article".split())
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from have he in is it not of on or she that the they this to "
@@ -61,6 +70,16 @@ _MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")   # "siteHeader" and "site-heade
 _WORD = re.compile(r"\w+")
 
 
+@dataclass
+class Mark:
+    """A part whose class, id or role has words for clutter."""
+
+    layout: bool            # it has only words for layout
+    titled: bool = False    # a main heading or main element lies inside
+    words: int = 0          # of the text inside
+    holds: bool = True
+
+
 @dataclass
 class Part:
     """An open element that decides what its blocks are."""
@@ -69,6 +88,7 @@ class Part:
     clutter: bool
     main: bool
     number: int
+    marks: tuple[Mark, ...] = ()    # of this and all parts around it
 
 
 @dataclass
@@ -79,12 +99,10 @@ class Block:
     label: bool | None = None
 
 
-def _is_clutter(tag: str, attributes: str) -> bool:
-    if tag in CLUTTER:
-        return True
+def _clutter_words(attributes: str) -> set[str]:
     marks = " ".join("".join(m) for m in _MARKS.findall(attributes)) if attributes else ""
     words = _MARK_WORD.findall(marks) + marks.replace("-", "").replace("_", "").split()
-    return any(w.lower() in CLUTTER_WORDS for w in words)
+    return CLUTTER_WORDS.intersection(w.lower() for w in words)
 
 
 def _end_of_hidden(html: str, tag: str, at: int) -> int:
@@ -138,13 +156,19 @@ def page_blocks(html: str) -> list[Block]:
                 del parts[depth or len(parts):]
             elif tag not in VOID and tag != "p":
                 inner = parts[-1]
-                clutter = _is_clutter(tag, attributes)
+                clutter, marks = tag in CLUTTER, inner.marks
+                words = set() if clutter or tag in WHOLE else _clutter_words(attributes)
                 # An article's own header holds its title.
-                if clutter and tag == "header" and inner.main:
-                    clutter = False
+                if inner.main:
+                    clutter, words = clutter and tag != "header", words - {"header"}
+                if tag in ("h1", "main"):
+                    for mark in marks:
+                        mark.titled = True
+                if words:
+                    marks += (Mark(words <= LAYOUT_WORDS),)
                 parts.append(Part(tag, inner.clutter or clutter, inner.main or tag in MAIN,
-                                  len(blocks)))
-            elif tag == "p" and _is_clutter(tag, attributes):
+                                  len(blocks), marks))
+            elif tag == "p" and _clutter_words(attributes):
                 blocks.append(Block(Part("p", True, False, len(blocks))))
                 continue
             blocks.append(Block(parts[-1]))
@@ -165,21 +189,50 @@ def extract_main_text(html: str | None) -> str:
         if text:
             block.text = [text]
             blocks.append(block)
-    has_main = any(b.part.main and not b.part.clutter for b in blocks)
-    for b in blocks:
-        text = b.text[0]
-        words = _WORD.findall(text.lower())
-        stops = sum(w in STOP_WORDS for w in words)
-        if b.part.clutter or has_main and not b.part.main:
-            b.label = False
-        elif b.linked > LINKED * len(text):
+    counts = [_judge(b) for b in blocks]
+    _settle_marks(blocks, counts)
+    clutter = [b.part.clutter or any(m.holds for m in b.part.marks) for b in blocks]
+    has_main = any(b.part.main and not c for b, c in zip(blocks, clutter))
+    inside = []
+    for b, c in zip(blocks, clutter):
+        if c or b.part.main != has_main:
             b.label = False
-        elif len(words) >= LONG_WORDS and stops >= STOPS * len(words):
-            b.label = True
-    _inherit([b for b in blocks if not b.part.clutter and b.part.main == has_main])
+        else:
+            inside.append(b)
+    _inherit(inside)
     return "\n".join(b.text[0] for b in blocks if b.label)
 
 
+def _judge(block: Block) -> int:
+    """Label a block by its links and stop words, and return its number of words if it is text."""
+    text = block.text[0]
+    words = _WORD.findall(text.lower())
+    if block.linked > LINKED * len(text):
+        block.label = False
+    elif len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOPS * len(words):
+        block.label = True
+        return len(words)
+    return 0
+
+
+def _settle_marks(blocks: list[Block], counts: list[int]) -> None:
+    """Take marks off the parts that hold the page's text.
+
+    A part with the main heading holds it if it has more text than all parts without a mark, and one
+    named after layout if it has more than half of all text. Comments and notices are neither.
+    """
+    free = total = 0
+    for block, n in zip(blocks, counts):
+        marks = block.part.marks
+        if n and not block.part.clutter and all(m.layout or m.titled for m in marks):
+            total += n
+            free += 0 if marks else n
+            for mark in marks:
+                mark.words += n
+    for mark in {id(m): m for b in blocks for m in b.part.marks}.values():
+        mark.holds = not (mark.titled and mark.words > free or mark.layout and 2 * mark.words > total)
+
+
 def _inherit(blocks: list[Block]) -> None:
     """Give undecided blocks the label of the nearest decided one; text wins a tie.
 
