@@ -129,3 +129,16 @@ def test_neighbourhood_means_leave_out_a_stations_own_value(spark):
     got = {r.Station_id: (r.n_neighbours, r.nb_mean) for r in
            regions.neighbourhood_means(totals, positions, radius_km=100).collect()}
     assert got == {1: (2, 6.5), 2: (2, 5.5), 3: (2, 3.0), 4: (3, 5.0)}
+
+
+def test_neighbourhood_means_take_every_station_within_the_radius(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up pairs, each far from the others: the second station lies 295 km north of the first.
+    day, north = dt.date(2001, 1, 1), math.degrees(295 / regions.EARTH_RADIUS_KM)
+    places = [(2 * i + j, lat + j * north, float(lon)) for i, (lat, lon) in enumerate(
+        (lat, lon) for lat in (-60, -35, -10, 15, 40) for lon in range(-180, 180, 40)) for j in (0, 1)]
+    positions = spark.createDataFrame(places, "Station_id long, lat double, lon double")
+    totals = positions.select("Station_id", F.lit(day).alias("DATE"), F.lit(5.0).alias("Sun_hours"))
+    got = regions.neighbourhood_means(totals, positions, radius_km=300).collect()
+    assert {(r.Station_id, r.n_neighbours) for r in got} == {(p[0], 1) for p in places}
