@@ -20,6 +20,7 @@ WORDS = 32                       # longs of four lanes each
 LANES = 4 * WORDS
 ONES = 0x0001000100010001        # the lowest bit of every lane
 TOPS = 0x8000800080008000 - (1 << 64)
+SIGN = -(1 << 63)
 #: Neighbouring ids are put in order in groups of so many bits.
 BIN_BITS = 6
 
@@ -36,11 +37,12 @@ def fingerprint(text: Column) -> Column:
                                                     F.xxhash64(s, F.lit(1)).alias("b")))
 
     def add(lanes: Column, h: Column) -> Column:
-        # Lanes add without a carry between them: the top bits are added apart, by exclusive or.
+        # Lanes add without a carry between them: the top bits are added apart, by exclusive or. The
+        # sum starts from the lowest long, so that a carry into the sign doesn't overflow.
         return F.transform(lanes, lambda lane, i: (
-            lane.bitwiseAND(F.lit(~TOPS)) + F.call_function(
+            lane.bitwiseAND(F.lit(~TOPS)).bitwiseOR(F.lit(SIGN)) + F.call_function(
                 "shiftright", F.when(i < 16, h["a"]).otherwise(h["b"]), i % 16).bitwiseAND(
-                F.lit(ONES))).bitwiseXOR(lane.bitwiseAND(F.lit(TOPS))))
+                F.lit(ONES))).bitwiseXOR(lane.bitwiseAND(F.lit(TOPS)).bitwiseXOR(F.lit(SIGN))))
 
     zeros = F.array_repeat(F.lit(0).cast("long"), WORDS)
     return F.concat(F.aggregate(hashes, zeros, add), F.array(F.size(pieces).cast("long")))
@@ -50,11 +52,13 @@ def likeness(a: Column, b: Column) -> Column:
     """How much two texts share, from 0 to 1, by their fingerprints; 1 if those are equal.
 
     Each lane's sum is taken from its expected value, half the number of sentences. The products of
-    two texts' lanes then estimate the sentences they share, with an error of about 0.09.
+    two texts' lanes then estimate the sentences they share, with an error of about 0.09. Sums are only
+    known modulo 2**16, but lie so near to the expected value that the nearest fitting one is right.
     """
     def excess(print_: Column, i: Column, lane: int) -> Column:
         value = F.shiftrightunsigned(F.get(print_, i), 16 * lane).bitwiseAND(F.lit(0xFFFF))
-        return (2 * value - F.get(print_, F.lit(WORDS))).cast("double")
+        twice = 2 * value - F.get(print_, F.lit(WORDS))
+        return (F.pmod(twice + (1 << 16), F.lit(1 << 17)) - (1 << 16)).cast("double")
 
     def product(x: Column, y: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.lit(WORDS - 1)), F.lit(0.0), lambda s, i: s + sum(

@@ -109,6 +109,16 @@ def test_fingerprints_ignore_order_and_tell_equal_texts(make_docs, odd_docs):
     assert multiset_hash.fingerprint_documents(make_docs()).count() == 0
 
 
+def test_likeness_of_texts_with_very_many_sentences(make_docs):
+    docs = make_docs((2, " ".join(f"{i}." for i in range(140_000))),
+                     (1, " ".join(f"{i}." for i in range(70_000, 210_000))))
+    near = docs.select("doc_id", multiset_hash.fingerprint(F.col("text")).alias("print")).collect()
+    prints = docs.sparkSession.createDataFrame([(near[0].print, near[1].print)],
+                                               "a array<long>, b array<long>")
+    assert prints.select(multiset_hash.likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(
+        0.5, abs=0.3)
+
+
 def test_token_records_equal_the_tokenizer(documents, odd_docs, tmp_path):
     from tokenizers import Tokenizer
 
