@@ -43,7 +43,8 @@ def typed_readings(where: str = "TRUE", keep: str = "") -> str:
             f"{parse_id('q_ss')} AS Q_SS{extra} FROM sun_readings WHERE {where}")
 
 
-FLOORED_READINGS = typed_readings(f"{trim_ws('date')} >= '19000101'")
+FLOORED_READINGS = typed_readings(
+    f"date >= '19000101' AND {trim_ws('staid')} IS DISTINCT FROM 'STAID'")
 
 _CN_NO_SPACES = blank_null("replace(cn, ' ', '')")
 

@@ -42,13 +42,20 @@ def text_floor(c, floor: str = DATE_FLOOR) -> Column:
     return trim_ws(c) >= F.lit(floor)
 
 
+def is_header_row(staid="staid") -> Column:
+    """A file's header line read back as data: its station id is the word ``STAID``."""
+    return trim_ws(staid).eqNullSafe(F.lit("STAID"))
+
+
 def type_observations(readings: DataFrame, floor: str | None = DATE_FLOOR) -> DataFrame:
-    """Floor reading lines on their trimmed date text, then type the five fields.
+    """Floor reading lines on their date text, drop header lines and type the five fields.
 
-    ``floor=None`` types every line. Junk that passes the text floor, such as ``20190230``,
-    keeps its row with a null ``DATE``.
+    The date is compared as it stands in the file, so a day padded with a space fails the floor.
+    ``floor=None`` types every line, headers included. Junk that passes the text floor, such as
+    ``20190230``, keeps its row with a null ``DATE``.
     """
-    rows = readings if floor is None else readings.filter(text_floor("date", floor))
+    rows = readings if floor is None else readings.filter(
+        (F.col("date") >= F.lit(floor)) & ~is_header_row())
     return rows.select(*typed_reading_columns())
 
 
