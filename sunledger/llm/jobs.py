@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import (
+    collocations,
     contamination,
     license_scan,
     main_text,
@@ -112,3 +113,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, over all documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
