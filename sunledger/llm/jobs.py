@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import (
+    ball_tree,
     collocations,
     contamination,
     license_scan,
@@ -21,6 +22,7 @@ from sunledger.llm import (
     multiset_hash,
     secret_scan,
     sharding,
+    shingle_join,
     simhash,
     token_records,
     toxicity,
@@ -115,6 +117,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "row_number")
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ball_tree.search(_table(spark, data_dir, "documents"),
+                            _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by the share of five-word shingles that they have in common."""
+    return shingle_join.near_copies(_table(spark, data_dir, "documents"))
+
+
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most, over all documents."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
