@@ -17,7 +17,6 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +63,8 @@ class BallTree:
         self.children: list[tuple[int, int] | None] = []
         self.ranges: list[tuple[int, int]] = []
         bounds: list[np.ndarray] = []
-        lengths = np.sqrt(queries_squared(queries))
-        squares = queries_squared(rows)
+        lengths = np.sqrt(_squared_lengths(queries))
+        squares = _squared_lengths(rows)
         waiting = [(0, len(self.order))]
         while waiting:
             start, stop = waiting.pop(0)
@@ -78,31 +77,17 @@ class BallTree:
             near = queries.dot(centre)
             bounds.append(near + lengths * reach + 1e-9 * np.abs(near) + 1)
             self.ranges.append((start, stop))
-            cut = self._split(own, squares[part], apart, start, n_terms) if (
-                stop - start > LEAF_ROWS) else None
-            if cut is None:
-                self.children.append(None)
-            else:
+            if stop - start > LEAF_ROWS:
+                middle = (start + stop) // 2
+                self.order[start:stop] = part[_nearer_first(own, squares[part], apart, n_terms)]
                 known = len(self.ranges) + len(waiting)
                 self.children.append((known, known + 1))
-                waiting += [(start, cut), (cut, stop)]
+                waiting += [(start, middle), (middle, stop)]
+            else:
+                self.children.append(None)
         self.bounds = np.array(bounds)          # per node and query
         self.rows = rows.take(self.order)
 
-    def _split(self, rows: SparseRows, squares: np.ndarray, apart: np.ndarray, start: int,
-               n_terms: int) -> int | None:
-        """Deal rows to the nearer of two far ones; where it begins, or None if all are alike."""
-        one = _dense(rows, int(apart.argmax()), n_terms)
-        from_one = _distances(rows, squares, one)
-        other = int(from_one.argmax())
-        nearer = from_one <= _distances(rows, squares, _dense(rows, other, n_terms))
-        n_nearer = int(nearer.sum())
-        if not 0 < n_nearer < len(nearer):
-            return None
-        order = self.order[start:start + len(nearer)]
-        self.order[start:start + len(nearer)] = np.concatenate((order[nearer], order[~nearer]))
-        return start + n_nearer
-
     def leaves(self, query: int) -> Iterator[tuple[float, int, int]]:
         """Bound and rows of the leaves, from the highest bound down."""
         waiting = [(-self.bounds[0, query], 0)]
@@ -115,12 +100,20 @@ class BallTree:
                     heapq.heappush(waiting, (max(bound, -self.bounds[child, query]), child))
 
 
-def queries_squared(rows: SparseRows) -> np.ndarray:
+def _squared_lengths(rows: SparseRows) -> np.ndarray:
     """The squared length of every row."""
     values = rows.values.astype(float)
     return SparseRows(rows.first, np.zeros_like(rows.terms), values * values).dot(np.ones(1))
 
 
+def _nearer_first(rows: SparseRows, squares: np.ndarray, apart: np.ndarray, n_terms: int
+                  ) -> np.ndarray:
+    """Order rows by how much nearer they are to one far row than to another, opposite one."""
+    from_one = _distances(rows, squares, _dense(rows, int(apart.argmax()), n_terms))
+    other = _dense(rows, int(from_one.argmax()), n_terms)
+    return np.argsort(from_one - _distances(rows, squares, other), kind="stable")
+
+
 def _distances(rows: SparseRows, squares: np.ndarray, point: np.ndarray) -> np.ndarray:
     """Squared distances of all rows from a dense point."""
     return np.maximum(squares - 2 * rows.dot(point) + point @ point, 0)
@@ -260,19 +253,18 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
     asked = items.select("item_id", "text").distinct()
     n_blocks = (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = []
+    kinds = [items.schema["item_id"].dataType.simpleString(),
+             docs.schema["doc_id"].dataType.simpleString()]
+    order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    found = docs.sparkSession.createDataFrame(
+        [], "item_id {}, rank int, doc_id {}, score long".format(*kinds))
     for number in range(n_blocks):
         rows = asked.where(block == number).collect()
+        if not rows:
+            continue
         names = docs.sparkSession.createDataFrame(
-            [(i, row["item_id"]) for i, row in enumerate(rows)],
-            f"query int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        if rows:
-            best = _search_block(docs, [row["text"] for row in rows], top)
-            order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-            best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            names = names.join(best, "query")
-        else:
-            names = names.selectExpr("item_id", "1 AS rank", "cast(null AS long) AS score").crossJoin(
-                docs.select("doc_id").limit(0))
-        found.append(names.select("item_id", "rank", "doc_id", "score"))
-    return reduce(DataFrame.unionByName, found)
+            [(i, row["item_id"]) for i, row in enumerate(rows)], f"query int, item_id {kinds[0]}")
+        best = (_search_block(docs, [row["text"] for row in rows], top)
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+        found = found.unionByName(names.join(best, "query").drop("query"))
+    return found
