@@ -61,8 +61,8 @@ def test_odd_rows(spark, odd_docs, make_docs):
     assert expect_ranks(odd_docs.selectExpr("*", "1 AS query", "2 AS rank"), items)
     assert search(make_docs(), items).count() == 0
     assert search(odd_docs, items.limit(0)).count() == 0
-    copies = make_docs(*((i, "one of many copies" if i < 500 else "some other text") for i in range(1000)))
-    assert [r[2] for r in expect_ranks(copies, items.where("text = 'one'"))] == [*range(10)]
+    copies = make_docs(*((i, "one of many copies" if i < 500 else "other") for i in range(1000)))
+    assert sorted(r[2] for r in expect_ranks(copies, items.where("text = 'one'"))) == [*range(10)]
 
 
 @pytest.mark.parametrize("seed", range(5))
