@@ -30,7 +30,7 @@ from sunledger.operators import (
     series,
     typing,
 )
-from sunledger.plans import merge, quality, staging
+from sunledger.plans import editions, merge, quality, staging
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import checkpoint_dir, files_dir
 from sunledger.streaming import ingest as streams
@@ -535,6 +535,13 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str, store_dir: st
     return merge.refresh_report(spark, lines, pairs, root).select(*report.REPORT_COLUMNS)
 
 
+def archive_edition_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None
+                            ) -> DataFrame:
+    """Keep the report current as archives are published again, restaging only changed members."""
+    return editions.load_editions(spark, T.read_table(spark, data_dir, T.EDITIONS),
+                                  store_dir or _store(spark, "editions", data_dir))
+
+
 def report_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None,
                               table: str = "corrected_report_export",
                               files_per_partition: int = 4) -> DataFrame:
