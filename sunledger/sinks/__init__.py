@@ -1,4 +1,7 @@
-"""Writers. Every write replaces its whole target, as a rerun of a stage must."""
+"""Writers. Every write replaces its whole target, as a rerun of a stage must.
+
+:func:`named_file_sink` is the exception: it adds files to a folder that should be new.
+"""
 
 from __future__ import annotations
 
@@ -73,3 +76,38 @@ def read_member_text(spark, path: str) -> DataFrame:
     """Read back what :func:`member_text_sink` wrote: the key columns and ``line``."""
     return (spark.read.option("basePath", path).text(path)
             .withColumnRenamed("value", "line"))
+
+
+def _file_writer(path: str):
+    def run(batches):
+        import posixpath
+        from urllib.parse import urlparse
+
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        place = urlparse(path)
+        if place.scheme in ("", "file"):
+            fs, root = pafs.LocalFileSystem(), place.path
+        else:
+            fs, root = pafs.FileSystem.from_uri(path)
+        for batch in batches:
+            for name, content in zip(batch.column(0), batch.column(1)):
+                target = posixpath.join(root, name.as_py())
+                fs.create_dir(posixpath.dirname(target), recursive=True)
+                with fs.open_output_stream(target) as out:
+                    out.write(content.as_py())
+            yield pa.RecordBatch.from_arrays([batch.column(0)], ["name"])
+
+    return run
+
+
+def named_file_sink(files: DataFrame, path: str) -> int:
+    """Write one file per row, named exactly as its ``name`` says; returns how many.
+
+    ``name`` may hold folders; ``content`` is text or bytes. The executors write the files, so no
+    content passes through the driver. A task that runs again writes the same files anew. Until all are
+    written, readers should not look at ``path``: use a new folder and make it known afterwards.
+    """
+    rows = files.select("name", F.col("content").cast("binary").alias("content"))
+    return rows.mapInArrow(_file_writer(path), "name string").count()
