@@ -11,7 +11,7 @@ similarity of at least ``percent``. The join is exact and looks at few pairs:
 3. Each remaining pair is verified once, on the whole sets.
 
 Only what links connect is of interest, so pairs inside a known group need no look. Every set is first
-compared with one set per prefix shingle, the shortest. That joins a large group of near copies with
+compared with one set per prefix shingle, the one whose shingles are the most common. That joins a large group of near copies with
 as many pairs as it has members. Then the pairs whose sets are still in different groups follow.
 Documents with equal sets are one node from the start.
 """
@@ -134,7 +134,11 @@ def _following(sets: _Sets) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, table: bytes, shingle_words: int, percent: int) -> DataFrame:
-    """The first shingles of every set: ``shingle``, ``name``, ``size``, ``place``, ``after``."""
+    """The first shingles of every set: ``shingle``, ``common``, ``name``, ``size``, ``place``, ``after``.
+
+    ``common`` tells how common the set's shingles are on average. Of many near copies, the one that
+    is most like the others has the highest.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +151,16 @@ def _prefixes(docs: DataFrame, table: bytes, shingle_words: int, percent: int) -
             size = sets.sizes[sets.text]
             length = size - -(-size * percent // 100) + 1
             at = np.flatnonzero((place < length) & once[sets.text])
+            level = np.bincount(sets.text, levels[_counter(sets.shingles)], len(sets.sizes))
+            common = (100 * level / np.maximum(sets.sizes, 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.shingles[at].view(np.int64)), pa.array(sets.names[sets.text[at]]),
+                [pa.array(sets.shingles[at].view(np.int64)), pa.array(common[sets.text[at]]),
+                 pa.array(sets.names[sets.text[at]]),
                  pa.array(size[at].astype(np.int32)), pa.array(place[at].astype(np.int32)),
-                 pa.array(_following(sets)[at])], ["shingle", "name", "size", "place", "after"])
+                 pa.array(_following(sets)[at])], ["shingle", "common", "name", "size", "place", "after"])
 
     return docs.select("text").mapInArrow(
-        read, "shingle long, name long, size int, place int, after long")
+        read, "shingle long, common int, name long, size int, place int, after long")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -211,22 +218,23 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
 def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of every set that links connect with one of a smaller name."""
     one_shingle = Window.partitionBy("shingle")
-    row = F.struct("size", "name", "place", "after")
+    row = F.struct("common", "name", "size", "place", "after")
     shared = written_table(
         _prefixes(docs, _rarity_table(docs, shingle_words), shingle_words, percent)
         .repartition("shingle")
-        .select("shingle", row.alias("x"), F.min(row).over(one_shingle).alias("shortest"),
-                F.max(row).over(one_shingle).alias("longest"))
-        .where("shortest.name <> longest.name").drop("longest").distinct(), "shared_shingles")
-    near = shared.where((F.col("x.name") != F.col("shortest.name"))
-                        & _may_link("x", "shortest", percent))
-    pairs = written_table(_pairs(near, "x", "shortest"), "pairs_with_shortest")
-    links = written_table(_verified(docs, pairs, shingle_words, percent), "links_with_shortest")
+        .select("shingle", row.alias("x"), F.max(row).over(one_shingle).alias("centre"),
+                F.min("name").over(one_shingle).alias("one"),
+                F.max("name").over(one_shingle).alias("other"))
+        .where("one <> other").drop("one", "other").distinct(), "shared_shingles")
+    near = shared.where((F.col("x.name") != F.col("centre.name"))
+                        & _may_link("x", "centre", percent))
+    pairs = written_table(_pairs(near, "x", "centre"), "pairs_with_centre")
+    links = written_table(_verified(docs, pairs, shingle_words, percent), "links_with_centre")
 
     known = connected_components(links).select(F.col("id").alias("_name"), "component")
     placed = (shared.join(known, F.col("x.name") == F.col("_name"), "left")
               .select("shingle", "x", F.coalesce("component", "x.name").alias("group"))
-              .withColumn("main", F.min_by("group", "x").over(one_shingle)))
+              .withColumn("main", F.max_by("group", "x").over(one_shingle)))
     others = placed.where(F.col("group") != F.col("main")).select(
         "shingle", F.col("x").alias("y"), F.col("group").alias("other"))
     rest = placed.join(others, "shingle").where(
