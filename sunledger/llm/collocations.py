@@ -40,6 +40,10 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~PIECE_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 
+#: Bits of a phrase's hash that shards count by. Short hashes make small shuffles; phrases that share one
+#: are counted together, which lets more pass to the exact count.
+SHARD_HASH_BITS = 40
+
 #: Groups into which a language's phrases are dealt before the best of each are compared.
 RANK_GROUPS = 64
 
@@ -104,7 +108,8 @@ def _shard_counts(docs: DataFrame, sizes: range, words: bytes | None = None,
             for size in sizes:
                 start = (np.arange(len(batch.piece)) if words is None
                          else _phrase_starts(batch, size, words, pairs))
-                values, times = np.unique(batch.hashes(start, size), return_counts=True)
+                short = batch.hashes(start, size) & np.uint64((1 << SHARD_HASH_BITS) - 1)
+                values, times = np.unique(short, return_counts=True)
                 shard = np.full(len(values), piece.column("shard")[0].as_py(), np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard), pa.array(values.view(np.int64)), pa.array(times)],
