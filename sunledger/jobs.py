@@ -29,8 +29,9 @@ from sunledger.operators import (
     sampling,
     series,
     typing,
+    validity,
 )
-from sunledger.plans import editions, merge, quality, staging
+from sunledger.plans import dashboards, editions, merge, quality, staging
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import checkpoint_dir, files_dir
 from sunledger.streaming import ingest as streams
@@ -140,6 +141,11 @@ def corrected_report(spark: SparkSession, data_dir: str, table: str = "corrected
     return spark.table(table)
 
 
+def country_by_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected report with each station's country on that very day."""
+    return validity.country_by_validity(station_days(spark, data_dir), T.read_sources(spark, data_dir))
+
+
 def report_warehouse_load(spark: SparkSession, data_dir: str, connector: str | None = None,
                           options: dict[str, str] | None = None, table: str = REPORT_TABLE,
                           temporary_location: str | None = None) -> DataFrame:
@@ -542,6 +548,14 @@ def archive_edition_refresh(spark: SparkSession, data_dir: str, store_dir: str |
                                   store_dir or _store(spark, "editions", data_dir))
 
 
+def dashboard_release_history(spark: SparkSession, data_dir: str, store_dir: str | None = None
+                              ) -> DataFrame:
+    """The dashboard's country figures at every release, kept current from each release's changes."""
+    return dashboards.follow_releases(
+        spark, T.read_readings(spark, data_dir), catalog(spark, data_dir),
+        store_dir or _store(spark, "dashboard_history", data_dir))
+
+
 def report_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None,
                               table: str = "corrected_report_export",
                               files_per_partition: int = 4) -> DataFrame:

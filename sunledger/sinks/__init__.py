@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +27,42 @@ def parquet_sink(df: DataFrame, path: str, partition_by=None) -> None:
 
 def table_sink(df: DataFrame, table: str, format: str = "parquet", partition_by=None,
                path: str | None = None, **options) -> None:
-    """Replace a named catalog table, stored at ``path``.
+    """Replace a named catalog table.
 
-    The table is registered over an explicit location (by default a folder named after it
-    under ``sunledger_tables`` in the warehouse directory), so a rerun replaces the data
-    there even when the catalog of a new session does not know the table yet.
+    The rows go to a new folder under ``sunledger_tables`` in the warehouse directory, and the table
+    is pointed there once they are complete. A write that fails leaves the table as it was, queries
+    that are reading it finish on the old rows, and ``df`` may be computed from the table itself. Old
+    folders stay until somebody removes them.
+
+    With ``path``, or ``partition_by``, readers expect the files in one place: there they are replaced.
     """
+    spark = df.sparkSession
     if path is None:
-        warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = posixpath.join(warehouse, "sunledger_tables", table.replace(".", "/"))
+        if not partition_by:
+            path = posixpath.join(path, uuid.uuid4().hex)
+            df.write.format(format).options(**options).save(path)
+            return _point_table(df, table, format, path)
     w = df.write.format(format).options(**options).mode("overwrite").option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.saveAsTable(table)
+    return w.saveAsTable(table)
+
+
+def _point_table(df: DataFrame, table: str, format: str, path: str) -> None:
+    """Let a table read the rows of ``df``, written at ``path``; it is created anew if columns differ."""
+    spark = df.sparkSession
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
+    if spark.catalog.tableExists(table):
+        provider = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").where("col_name = 'Provider'").first()
+        if spark.table(table).dtypes == df.dtypes and provider.data_type.lower() == format.lower():
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION {{path}}", path=path)
+            return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} has other columns, and dropping it would delete its files")
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(table, path=path, source=format, schema=df.schema)
 
 
 def warehouse_sink(df: DataFrame, target: str, connector: str, options: dict[str, str] | None = None,
