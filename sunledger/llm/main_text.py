@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. The first pass looks at each block alone: blocks
 in parts that are marked as menus, footers, adverts and the like are clutter, blocks made mostly of
-links are clutter, long blocks with enough stop words are text. Short blocks and long ones with few
+links are clutter unless they stand in the article, long blocks with enough stop words are text (or all
+long ones, on a page in a language whose stop words aren't listed). Short blocks and long ones with few
 stop words stay undecided. The second pass gives them the label of the nearest decided block of the
 same part of the page, so that a short line between two paragraphs stays and one between two menus
 goes.
@@ -35,7 +36,7 @@ BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLUTTER = frozenset("nav header footer aside form menu dialog".split())
+CLUTTER = frozenset("nav header footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
 #: Words in class, id or role that mark a part of the page as clutter.
 CLUTTER_WORDS = frozenset(
@@ -50,6 +51,8 @@ LAYOUT_WORDS = frozenset(
     "social toolbar widget".split())
 #: Elements that hold the page's text whatever their names are.
 WHOLE = frozenset("html body main article".split())
+#: Whole names of articles that are none: feeds mark up each reader comment as an article.
+COMMENT_NAMES = frozenset("comment comments comment-body comment-item reply replies".split())
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from have he in is it not of on or she that the they this to "
@@ -64,7 +67,8 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])", re.I)
-_HIDDEN_TAGS = {tag: re.compile(rf"<(/?){tag}\b[^>]*>", re.I) for tag in HIDDEN}
+_STARTS = {tag: re.compile(rf"<{tag}(?=[\s/>])", re.I) for tag in HIDDEN}
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in HIDDEN}
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")   # "siteHeader" and "site-header" have two
 _WORD = re.compile(r"\w+")
@@ -99,24 +103,45 @@ class Block:
     label: bool | None = None
 
 
+class _Finder:
+    """Finds the next match of patterns from places that only move forward.
+
+    It keeps each pattern's last match, so that a page is read once per pattern however often it asks.
+    """
+
+    def __init__(self, html: str, end: int):
+        self.html, self.end = html, end
+        self.found: dict[re.Pattern, re.Match | None] = {}
+
+    def next(self, pattern: re.Pattern, at: int) -> re.Match | None:
+        if pattern not in self.found or (
+                self.found[pattern] and self.found[pattern].start() < at):
+            self.found[pattern] = pattern.search(self.html, at, self.end)
+        return self.found[pattern]
+
+
+def _marks(attributes: str) -> str:
+    return " ".join("".join(m) for m in _MARKS.findall(attributes)) if attributes else ""
+
+
 def _clutter_words(attributes: str) -> set[str]:
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes)) if attributes else ""
+    marks = _marks(attributes)
     words = _MARK_WORD.findall(marks) + marks.replace("-", "").replace("_", "").split()
     return CLUTTER_WORDS.intersection(w.lower() for w in words)
 
 
-def _end_of_hidden(html: str, tag: str, at: int) -> int:
+def _end_of_hidden(finder: _Finder, tag: str, at: int) -> int:
     """Where a hidden element ends whose content begins at ``at``.
 
     One without an end tag ends before the next block-level tag or the next element of its kind.
     """
-    other = next((m for m in _HIDDEN_TAGS[tag].finditer(html, at)
-                  if m[1] or tag not in CODE | NESTING), None)
-    if other and other[1]:
-        return other.end()
+    end = finder.next(_ENDS[tag], at)
     if tag in CODE:
-        return len(html)
-    return min((m.start() for m in (other, _BLOCK_TAG.search(html, at)) if m), default=len(html))
+        return end.end() if end else len(finder.html)
+    start = None if tag in NESTING else finder.next(_STARTS[tag], at)
+    if end and not (start and start.start() < end.start()):
+        return end.end()
+    return min((m.start() for m in (start, finder.next(_BLOCK_TAG, at)) if m), default=len(finder.html))
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -128,22 +153,27 @@ def page_blocks(html: str) -> list[Block]:
     root = Part("", False, False, 0)
     parts, blocks, links, at = [root], [Block(root)], 0, 0
 
+    last = html.rfind(">") + 1      # no tag ends after it
+    finder = _Finder(html, last)
+
     def add(text: str) -> None:
         if text:
             text = unescape(text)
             blocks[-1].text.append(text)
             blocks[-1].linked += len(text.strip()) if links else 0
 
-    while match := _TAG.search(html, at):
+    while match := _TAG.search(html, at, last):
         add(html[at:match.start()])
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            return blocks
         tag = (match[2] or match[5] or "").lower()
         if not tag:
             continue
         closes, attributes = bool(match[1] or match[4]), match[3] or match[6] or ""
         if tag in HIDDEN:
             if not closes and not attributes.endswith("/"):
-                at = _end_of_hidden(html, tag, at)
+                at = _end_of_hidden(finder, tag, at)
             continue
         if tag == "a":
             links = 0 if closes else 1
@@ -158,6 +188,10 @@ def page_blocks(html: str) -> list[Block]:
                 inner = parts[-1]
                 clutter, marks = tag in CLUTTER, inner.marks
                 words = set() if clutter or tag in WHOLE else _clutter_words(attributes)
+                if tag == "article":
+                    clutter = not COMMENT_NAMES.isdisjoint(_marks(attributes).lower().split())
+                elif tag == "form":     # some servers put the whole page into one
+                    words |= {"form"}
                 # An article's own header holds its title.
                 if inner.main:
                     clutter, words = clutter and tag != "header", words - {"header"}
@@ -172,7 +206,7 @@ def page_blocks(html: str) -> list[Block]:
                 blocks.append(Block(Part("p", True, False, len(blocks))))
                 continue
             blocks.append(Block(parts[-1]))
-    add(html[at:])
+    add(html[at:].partition("<!--")[0])
     return blocks
 
 
@@ -189,7 +223,9 @@ def extract_main_text(html: str | None) -> str:
         if text:
             block.text = [text]
             blocks.append(block)
-    counts = [_judge(b) for b in blocks]
+    counts = [_judge(b, STOPS) for b in blocks]
+    if not any(counts):
+        counts = [_judge(b, 0) for b in blocks]
     _settle_marks(blocks, counts)
     clutter = [b.part.clutter or any(m.holds for m in b.part.marks) for b in blocks]
     has_main = any(b.part.main and not c for b, c in zip(blocks, clutter))
@@ -203,13 +239,13 @@ def extract_main_text(html: str | None) -> str:
     return "\n".join(b.text[0] for b in blocks if b.label)
 
 
-def _judge(block: Block) -> int:
+def _judge(block: Block, stops: float) -> int:
     """Label a block by its links and stop words, and return its number of words if it is text."""
     text = block.text[0]
     words = _WORD.findall(text.lower())
     if block.linked > LINKED * len(text):
-        block.label = False
-    elif len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOPS * len(words):
+        block.label = None if block.part.main else False
+    elif len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= stops * len(words):
         block.label = True
         return len(words)
     return 0
