@@ -1,15 +1,19 @@
 """Licenses that texts name, by ordered signature rules.
 
-A rule is a pattern for one way of naming one license. A text is searched with its line ends turned
-into spaces, since notices are often wrapped. One pattern made of all rules picks the sentences that
-hold a find; only there the rules are tried one by one, and a license's rules only where its own name
-stands. Where finds overlap, one that lies inside another is dropped, since "GNU General Public
-License" inside "GNU Lesser General Public License" names no license of its own; of two that cover
-the same words the rule that comes first stands. Everything runs as column expressions.
+A rule is a pattern for one way of naming one license, for its address, or for words that only its
+own text has. A text is searched with its line ends turned into spaces, and the marks that begin a
+line of a code comment with them, since notices are often wrapped. Words that every rule needs, then
+one pattern made of all rules, pick the sentences that hold a find; only there the rules are tried one
+by one, and a license's rules only where its own name stands.
+
+Where finds overlap, one that lies inside another is dropped, since "GNU General Public License" inside
+"GNU Lesser General Public License" names no license of its own; of two that cover the same words the
+rule that comes first stands. Everything runs as column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,22 +61,72 @@ LICENSES = (
     ("cc-by-nd", "nd", r"cc[ -]by-nd(?: \d\.\d)?"),
     ("cc-by-sa", "sa", r"cc[ -]by-sa(?: \d\.\d)?"),
     ("cc-by", "by", r"cc[ -]by(?: \d\.\d)?"),
+    ("cc-by-nc-nd", "noderiv",
+     r"creative commons attribution[ -]non-?commercial[ -]noderiv\w*(?: \d\.\d)?"),
+    ("cc-by-nc-sa", "sharealike",
+     r"creative commons attribution[ -]non-?commercial[ -]sharealike(?: \d\.\d)?"),
+    ("cc-by-nc", "commercial", r"creative commons attribution[ -]non-?commercial(?: \d\.\d)?"),
+    ("cc-by-nd", "noderiv", r"creative commons attribution[ -]noderiv\w*(?: \d\.\d)?"),
+    ("cc-by-sa", "sharealike", r"creative commons attribution[ -]sharealike(?: \d\.\d)?"),
+    ("cc-by", "attribution", r"creative commons attribution(?: \d\.\d)?"),
     ("cc", "creative commons", r"creative commons(?: attribution)?(?:-\w+)*"),
 )
+#: Licenses whose names are words or names of other things as well.
+AMBIGUOUS = frozenset(("mit", "isc", "boost", "artistic"))
+
+#: How sure a mere reference is. An ambiguous name needs "license" after it there.
+SEE = 0.7
 
 #: Ways of naming a license, with how sure each is; ``{}`` stands for its names. The first come first.
 FORMS = (
     (r"spdx-license-identifier: ?(?:{})(?:-only|-or-later)?", 1.0),
-    (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?"
+    (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:an? |the )?"
      r"(?:terms of (?:the )?)?(?:{})(?: licen[cs]e)?", 0.95),
     (r"(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?(?:{})", 0.9),
-    (r"(?:you may|permission to) (?:use|copy)[^.]{{0,80}} under (?:the )?(?:{})", 0.9),
+    (r"(?:you may|permission to) (?:use|copy)[^.]{{0,80}} under (?:an? |the )?(?:{})", 0.9),
     (r"licen[cs]e ?[:=] ?(?:the )?(?:{})", 0.9),
-    (r"under (?:the )?(?:terms of (?:the )?)?(?:{}) licen[cs]e", 0.9),
-    (r"(?:copy of|text of|see) (?:the )?(?:{})", 0.7),
+    (r"under (?:an? |the )?(?:terms of (?:the )?)?(?:{}) licen[cs]e", 0.9),
+    (r"(?:copy of|text of|see) (?:the )?(?:{})", SEE),
     (r"(?:{}) licen[cs]ed?", 0.6),
 )
 
+#: Titles, addresses and sentences of the licenses themselves: label, a text they hold, pattern.
+SIGNATURES = (
+    ("mit", "granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("isc", "modify",
+     r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose"),
+    ("bsd", "redistribution",
+     r"redistribution and use in source and binary forms,? with or without modification"),
+    ("bsd-3", "endorse", r"neither the names? of .{0,80} may be used to endorse or promote products"),
+    ("agpl-3", "affero", r"gnu affero general public license,? version 3"),
+    ("lgpl", "lesser", r"gnu lesser general public license,? version [23]"),
+    ("gpl-3", "gnu", r"gnu general public license,? version 3"),
+    ("gpl-2", "gnu", r"gnu general public license,? version 2"),
+    ("apache-2", "apache", r"apache license,? version 2\.0"),
+    ("mpl-2", "mozilla", r"mozilla public license,? version 2\.0"),
+    ("gpl-3", "gnu.org", r"gnu\.org/licenses/gpl-3\.0"),
+    ("gpl-2", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("agpl-3", "gnu.org", r"gnu\.org/licenses/agpl-3\.0"),
+    ("apache-2", "apache.org", r"apache\.org/licenses/license-2\.0"),
+    ("mit", "opensource.org", r"opensource\.org/licenses?/mit"),
+    ("mpl-2", "mozilla.org", r"mozilla\.org/(?:en-us/)?mpl/2\.0"),
+    ("cc0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero"),
+    ("cc-by-nc-nd", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "creativecommons.org", r"creativecommons\.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "creativecommons.org", r"creativecommons\.org/licenses/by-nc(?!-)"),
+    ("cc-by-nd", "creativecommons.org", r"creativecommons\.org/licenses/by-nd"),
+    ("cc-by-sa", "creativecommons.org", r"creativecommons\.org/licenses/by-sa"),
+    ("cc-by", "creativecommons.org", r"creativecommons\.org/licenses/by(?!-)"),
+)
+SIGNED = 0.95
+
+#: Every form and every signature holds one of these.
+TRIGGERS = ("licen", "under ", "subject to", "governed by", "covered by", "copy of", "text of", "see ",
+            "redistribution and use", "permission", "endorse or promote", "publicdomain/zero", "/mpl/2.0")
+
+#: White space that becomes one space, with the marks of code comments at the start of a line.
+LINE_START = r"\s*[\r\n]\s*(?:(?:[#*;%>|]+|//+|--+|rem)\s+)*|\s{2,}|[^\S ]"
+
 #: Where a text can be cut without cutting a find: no name or form goes on after a full stop and a
 #: space, but for "v. 2".
 SENTENCE_END = r"(?<!\bv)\. "
@@ -88,15 +142,27 @@ class Rule(NamedTuple):
 
 
 def rules() -> list[Rule]:
-    """All rules in order: the surest forms first, and for each the licenses as listed."""
-    return [Rule(label, needs, rf"\b{form.format(names)}\b", sure)
-            for form, sure in FORMS for label, needs, names in LICENSES]
+    """All rules in order: signatures, then forms, the surest first, each for the licenses as listed."""
+    def pattern(form: str, sure: float, label: str, names: str) -> str:
+        after = r"(?: |-)licen[cs]e" if sure == SEE and label in AMBIGUOUS else ""
+        return rf"\b{form.format(names)}{after}\b"
+
+    return [Rule(label, needs, rf"\b{text}\b", SIGNED) for label, needs, text in SIGNATURES] + [
+        Rule(label, needs, pattern(form, sure, label, names), sure)
+        for form, sure in FORMS for label, needs, names in LICENSES]
 
 
 def any_rule() -> str:
-    """A pattern that finds something exactly where one of the rules does."""
+    """A pattern that finds something wherever one of the rules does."""
     names = "|".join(names for _, _, names in LICENSES)
-    return rf"\b(?:{'|'.join(form.format(names) for form, _ in FORMS)})\b"
+    texts = [form.format(names) for form, _ in FORMS] + [text for _, _, text in SIGNATURES]
+    return rf"\b(?:{'|'.join(texts)})\b"
+
+
+def _may_name(sentence: Column) -> Column:
+    """Whether a sentence has a find, with the cheap test first."""
+    triggers = [F.contains(sentence, F.lit(t)) for t in TRIGGERS]
+    return reduce(Column.__or__, triggers) & sentence.rlike(any_rule())
 
 
 def _finds(sentence: Column) -> Column:
@@ -175,8 +241,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     phrase = "|".join(GAP.join(p.split()) for p in PHRASES)
     gated = docs.select("doc_id", text.alias("text"), text.rlike(f"(?i){phrase}").alias("named"),
                         F.regexp_count(text, F.lit(WORD + "+")).cast("long").alias("n_words"))
-    plain = F.lower(F.regexp_replace("text", r"\s{2,}|[^\S ]", " "))
-    sentences = F.filter(F.split(plain, SENTENCE_END), lambda s: s.rlike(any_rule()))
+    plain = F.lower(F.regexp_replace("text", LINE_START, " "))
+    sentences = F.filter(F.split(plain, SENTENCE_END), _may_name)
     places = F.array(*(_phrase_places(F.col("text"), F.col("n_words"), p) for p in PHRASES))
     found = gated.select("doc_id", "n_words", F.when(F.col("named"), places).alias("places"),
                          F.transform(sentences, lambda s: _outermost(_finds(s))).alias("finds"))
