@@ -193,5 +193,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("doc_id"), "text")
     found = contaminated_documents(keyed, items).where("contaminated").select(
         F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.key").alias("_key"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"])
+                     & (F.xxhash64(docs["text"]) == found["_key"]), "left_anti")

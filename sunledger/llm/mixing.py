@@ -77,11 +77,12 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: float = 1.0,
-                seed: int = 1) -> DataFrame:
+                seed: int = 1, number: str | None = "copy") -> DataFrame:
     """Repeat documents to the target weights and shuffle the copies globally.
 
-    Returns the columns of ``docs`` and ``copy``, numbered from 1 for each document. The rows are
-    dealt out at random and lie in random order within each partition.
+    Returns the columns of ``docs`` and one named by ``number``, which counts the copies of each
+    document from 1. It takes the place of a column of that name; with None there is none. The rows
+    are dealt out at random and lie in random order within each partition.
 
     Null and empty texts are mixed like others. Rows that share ``doc_id`` and text are repeated
     alike. An empty table gives an empty mix.
@@ -93,12 +94,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     copies = (F.col("_lowest") + F.size(
         F.filter("_steps", lambda chance: chance <= F.col("_point")))).cast("int")
     run = F.sequence(F.col("_first"), F.least(F.col("_copies"), F.col("_first") + (RUN - 1)))
-    drawn = (docs.withColumn("_point", point)
-             .join(rates, docs["source"].eqNullSafe(F.col("_source")))
-             .withColumn("_copies", copies).where("_copies > 0")
-             .select(*docs.columns, "_copies", F.explode(
+    # A document travels as one column, so that its own columns can have any names.
+    drawn = (docs.select(F.struct("*").alias("_doc"), point.alias("_point"))
+             .join(rates, F.col("_doc.source").eqNullSafe(F.col("_source")))
+             .select("_doc", copies.alias("_copies")).where("_copies > 0")
+             .select("_doc", "_copies", F.explode(
                  F.sequence(F.lit(1), "_copies", F.lit(RUN))).alias("_first"))
-             .select(*docs.columns, F.explode(run).alias("copy")))
-    place = F.xxhash64(F.lit(seed), "copy", "doc_id", "text")
-    return (drawn.withColumn("_place", place).repartition("_place")
-            .sortWithinPartitions("_place").drop("_place"))
+             .select("_doc", F.explode(run).alias("_copy")))
+    place = F.xxhash64(F.lit(seed), "_copy", "_doc.doc_id", "_doc.text")
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c != number]
+    return (drawn.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
+            .select(*kept, *([F.col("_copy").alias(number)] if number else [])))

@@ -11,8 +11,9 @@ similarity of at least ``percent``. The join is exact and looks at few pairs:
 3. Each remaining pair is verified once, on the whole sets.
 
 Only what links connect is of interest, so pairs inside a known group need no look. Every set is first
-compared with one set per prefix shingle, the one whose shingles are the most common. That joins a large group of near copies with
-as many pairs as it has members. Then the pairs whose sets are still in different groups follow.
+compared with one set per prefix shingle, the one whose shingles are the most common. That joins a
+large group of near copies with about as many pairs as it has members. Then the pairs whose sets are
+still in different groups follow.
 Documents with equal sets are one node from the start.
 """
 

@@ -151,6 +151,6 @@ def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_distance: i
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     kept = (_grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(row).alias("r"))
             .select(F.col("r.doc_id").alias("_id"), F.col("r.text_key").alias("_key")))
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(docs["text"]) == F.col("_key")), "left_semi")
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"])
+                      & (F.xxhash64(docs["text"]) == kept["_key"]), "left_semi")
             .dropDuplicates(["doc_id", "text"]))

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sunledger.llm import mixing, multiset_hash, sharding, token_records, toxicity
+from sunledger.llm import (
+    contamination,
+    mixing,
+    multiset_hash,
+    sharding,
+    simhash,
+    token_records,
+    toxicity,
+)
 from sunledger.llm.jobs import tokenizer_path
 
 
@@ -158,3 +166,21 @@ def test_a_damaged_record_is_noticed():
 
 def test_pipeline(spark, small):
     assert corpus_pipeline.run(spark, small).count() > 0
+
+
+def test_filters_take_columns_of_any_name(make_docs, spark):
+    # Names that exported tables often have, and those of the operators' own helper columns.
+    names = ("_id", "_key", "_source", "copy", "_doc", "fingerprint", "group", "window", "score")
+    text = "one two three four five six seven eight nine ten"
+    docs = make_docs((1, text), (2, text), (3, "something else")).selectExpr(
+        "*", *(f"doc_id AS `{name}`" for name in names))
+    items = spark.createDataFrame([(1, "something else")], "item_id long, text string")
+    for kept, ids in ((simhash.keep_first_of_group(docs), {1, 3}),
+                      (contamination.drop_contaminated(docs, items), {1, 2}),
+                      (mixing.mix_sources(docs, epochs=50, number=None), {1, 2, 3})):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and {r.doc_id for r in rows} == ids
+        assert all(r[name] == r.doc_id for r in rows for name in names)
+        empty = docs.limit(0)
+    assert simhash.keep_first_of_group(empty).count() == 0
+    assert contamination.drop_contaminated(empty, items).count() == 0
