@@ -34,7 +34,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents until all sources have equal shares, and shuffle them."""
-    return mixing.mix_sources(docs).drop("copy")
+    return mixing.mix_sources(docs, number=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
