@@ -90,18 +90,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, epo
     rates = repetition_rates(docs, weights, epochs).select(
         F.col("source").alias("_source"), lowest_count(F.col("rate")).alias("_lowest"),
         poisson_steps(F.col("rate")).alias("_steps"))
-    point = unit_hash("doc_id", "text", seed=seed)
     copies = (F.col("_lowest") + F.size(
         F.filter("_steps", lambda chance: chance <= F.col("_point")))).cast("int")
     run = F.sequence(F.col("_first"), F.least(F.col("_copies"), F.col("_first") + (RUN - 1)))
-    # A document travels as one column, so that its own columns can have any names.
-    drawn = (docs.select(F.struct("*").alias("_doc"), point.alias("_point"))
-             .join(rates, F.col("_doc.source").eqNullSafe(F.col("_source")))
-             .select("_doc", copies.alias("_copies")).where("_copies > 0")
-             .select("_doc", "_copies", F.explode(
+    # Documents travel under names of their place, so that their own columns can have any names.
+    own = {name: f"_column{i}" for i, name in enumerate(docs.columns)}
+    source, doc_id, text = (own[name] for name in ("source", "doc_id", "text"))
+    drawn = (docs.toDF(*own.values()).withColumn("_point", unit_hash(doc_id, text, seed=seed))
+             .join(rates, F.col(source).eqNullSafe(F.col("_source")))
+             .select(*own.values(), copies.alias("_copies")).where("_copies > 0")
+             .select(*own.values(), "_copies", F.explode(
                  F.sequence(F.lit(1), "_copies", F.lit(RUN))).alias("_first"))
-             .select("_doc", F.explode(run).alias("_copy")))
-    place = F.xxhash64(F.lit(seed), "_copy", "_doc.doc_id", "_doc.text")
-    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c != number]
+             .select(*own.values(), F.explode(run).alias("_copy")))
+    place = F.xxhash64(F.lit(seed), "_copy", doc_id, text)
+    kept = [F.col(column).alias(name) for name, column in own.items() if name != number]
     return (drawn.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
             .select(*kept, *([F.col("_copy").alias(number)] if number else [])))
