@@ -609,7 +609,7 @@ def streaming_country_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame
 def windowed_stream_with_watermark(spark: SparkSession, data_dir: str,
                                    delay_days: int = 30) -> DataFrame:
     """Weekly valid sunshine per station from arriving reading files, late lines dropped."""
-    store, ckpt = _stream_dirs(spark, "weekly_station_stream", data_dir)
+    store, ckpt = _stream_dirs(spark, "weekly_station_sums", data_dir)
     schema = T.read_readings(spark, data_dir).schema
     return streams.weekly_station_sunshine_stream(spark, data_dir, store, ckpt, schema,
                                                   delay_days)

@@ -8,8 +8,8 @@ Results are made exactly-once in one of two ways:
 * ``foreachBatch`` writes into a folder named after the batch id, replaced when a batch is
   replayed, so a replay after a failure rewrites the same files instead of adding to them.
 
-Running aggregates are written as update logs: each batch writes the keys it changed, and
-:func:`latest` reads the table back as the newest row per key.
+Running aggregates are kept as :class:`~sunledger.streaming.totals.StreamTotals`: each batch writes the
+keys it changed, and batches are merged from time to time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sunledger.operators import members as M
 from sunledger.operators import typing
 from sunledger.operators.report import pair_counts
+from sunledger.streaming.totals import StreamTotals
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema,
@@ -44,20 +45,13 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def _batch_writer(path: str, partition_col: str = "batch"):
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn(partition_col, F.lit(batch_id))
-         .write.mode("overwrite").parquet(posixpath.join(path, f"{partition_col}={batch_id}")))
-    return write
-
-
-def latest(spark: SparkSession, path: str, key, partition_col: str = "batch") -> DataFrame:
-    """The newest row per ``key`` of an update log written batch by batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in list(key) + [partition_col]]
-    newest = F.max_by(F.struct(*values), F.col(partition_col)).alias("v")
-    return log.groupBy(*key).agg(newest).select(*key, *[F.col(f"v.{c}").alias(c)
-                                                         for c in values])
+def run_totals(rows: DataFrame, path: str, checkpoint: str, key: list[str]) -> DataFrame:
+    """Keep a stream's running aggregates as :class:`StreamTotals` at ``path``; returns the totals."""
+    totals = StreamTotals(rows.sparkSession, path, rows.schema, key)
+    run_to_end(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+               .foreachBatch(totals.write).trigger(availableNow=True).start())
+    totals.merge_batches()
+    return totals.read()
 
 
 # ---------------------------------------------------------------- reading lines
@@ -74,7 +68,7 @@ def readings_stream_ingest(spark: SparkSession, folder: str, store: str, checkpo
 
 def station_day_totals_stream(spark: SparkSession, folder: str, store: str, checkpoint: str,
                               schema, name: str = "sun_readings") -> DataFrame:
-    """Running sums of valid sunshine per station and day, as an update log at ``store``.
+    """Running sums of valid sunshine per station and day, kept at ``store``.
 
     No watermark: a line for any day, however old, still updates its total.
     """
@@ -82,11 +76,8 @@ def station_day_totals_stream(spark: SparkSession, folder: str, store: str, chec
     valid = typing.parse_readings(lines).filter(F.col("Q_SS") == 0)
     totals = (valid.groupBy(F.col("STAID").alias("Station_id"), "DATE")
               .agg(F.sum("SS").alias("Sun_hrs")))
-    query = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(store)).trigger(availableNow=True).start())
-    run_to_end(query)
-    return (latest(spark, store, ["Station_id", "DATE"])
-            .withColumn("Data_quality", F.lit(0).cast("bigint")))
+    return run_totals(totals, store, checkpoint, ["Station_id", "DATE"]).withColumn(
+        "Data_quality", F.lit(0).cast("bigint"))
 
 
 def country_daily_avg_stream(spark: SparkSession, folder: str, sources: DataFrame, store: str,
@@ -99,10 +90,7 @@ def country_daily_avg_stream(spark: SparkSession, folder: str, sources: DataFram
     """
     obs = typing.type_observations(read_stream(spark, folder, name, schema))
     sums = obs.filter(F.col("Q_SS") == 0).groupBy("STAID", "DATE").agg(F.sum("SS").alias("total"))
-    query = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(store)).trigger(availableNow=True).start())
-    run_to_end(query)
-    rows = latest(spark, store, ["STAID", "DATE"]).join(
+    rows = run_totals(sums, store, checkpoint, ["STAID", "DATE"]).join(
         pair_counts(typing.type_catalog(sources)), "STAID", "left")
     return (rows.groupBy(F.col("CN").alias("Country_code"), F.col("DATE").alias("day"))
             .agg(F.avg(F.col("total") * F.coalesce("k", F.lit(1))).alias("avg_sun"),
@@ -117,20 +105,29 @@ def weekly_station_sunshine_stream(spark: SparkSession, folder: str, store: str,
     A line is late when its release is more than ``delay_days`` after the end of its week. That
     depends on the line alone, so the result is the same however the lines are batched, and weeks of
     any age count, also before 1970. Sunshine is in tenths of an hour, as read.
+
+    Each batch writes its own sums, which are added up when read. So the stream carries no state from
+    batch to batch, and weeks that can't change any more cost it nothing.
     """
     lines = typing.parse_readings(read_stream(spark, folder, name, schema), keep=("released",))
     week = F.window(F.col("DATE").cast("timestamp"), "7 days")
-    weekly = (lines.filter((F.col("Q_SS") == 0) & F.col("STAID").isNotNull())
-              .select(F.col("STAID").alias("Station_id"), "SS", "released",
-                      F.to_date(week["start"]).alias("week_start"),
-                      F.to_date(week["end"]).alias("week_end"))
-              .filter(F.col("released") <= F.date_add("week_end", delay_days).cast("timestamp"))
-              .groupBy("Station_id", "week_start", "week_end")
-              .agg(F.sum("SS").alias("sun_tenths"), F.count(F.lit(1)).alias("n_lines")))
-    query = (weekly.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(store)).trigger(availableNow=True).start())
-    run_to_end(query)
-    return latest(spark, store, ["Station_id", "week_start", "week_end"])
+    in_time = (lines.filter((F.col("Q_SS") == 0) & F.col("STAID").isNotNull())
+               .select(F.col("STAID").alias("Station_id"), "SS", "released",
+                       F.to_date(week["start"]).alias("week_start"),
+                       F.to_date(week["end"]).alias("week_end"))
+               .filter(F.col("released") <= F.date_add("week_end", delay_days).cast("timestamp")))
+    key = ["Station_id", "week_start", "week_end"]
+
+    def weekly(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("SS").alias("sun_tenths"),
+                                      F.count(F.lit(1)).alias("n_lines"))
+
+    totals = StreamTotals(spark, store, weekly(in_time).schema, key, add=True)
+    run_to_end(in_time.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda rows, batch_id: totals.write(weekly(rows), batch_id))
+               .trigger(availableNow=True).start())
+    totals.merge_batches()
+    return totals.read()
 
 
 # ---------------------------------------------------------------- archive members
