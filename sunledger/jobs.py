@@ -31,7 +31,7 @@ from sunledger.operators import (
     typing,
     validity,
 )
-from sunledger.plans import dashboards, editions, merge, quality, staging
+from sunledger.plans import dashboards, editions, merge, profiles, quality, staging
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import checkpoint_dir, files_dir
 from sunledger.streaming import ingest as streams
@@ -556,6 +556,13 @@ def dashboard_release_history(spark: SparkSession, data_dir: str, store_dir: str
         store_dir or _store(spark, "dashboard_history", data_dir))
 
 
+def readings_profile_by_release(spark: SparkSession, data_dir: str, store_dir: str | None = None
+                                ) -> DataFrame:
+    """Profile the fields of the readings table at every release, reading only new releases' lines."""
+    return profiles.profile_releases(spark, T.read_readings(spark, data_dir),
+                                     store_dir or _store(spark, "readings_profile", data_dir))
+
+
 def report_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None,
                               table: str = "corrected_report_export",
                               files_per_partition: int = 4) -> DataFrame:
