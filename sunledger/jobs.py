@@ -31,7 +31,15 @@ from sunledger.operators import (
     typing,
     validity,
 )
-from sunledger.plans import dashboards, editions, merge, profiles, quality, staging
+from sunledger.plans import (
+    dashboards,
+    edition_changes,
+    editions,
+    merge,
+    profiles,
+    quality,
+    staging,
+)
 from sunledger.operators.relational import table_profile as _table_profile
 from sunledger.plans.storage import checkpoint_dir, files_dir
 from sunledger.streaming import ingest as streams
@@ -548,6 +556,11 @@ def archive_edition_refresh(spark: SparkSession, data_dir: str, store_dir: str |
                                   store_dir or _store(spark, "editions", data_dir))
 
 
+def edition_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each country's sunshine moved with every edition of an archive."""
+    return edition_changes.edition_change_causes(T.read_table(spark, data_dir, T.EDITIONS))
+
+
 def dashboard_release_history(spark: SparkSession, data_dir: str, store_dir: str | None = None
                               ) -> DataFrame:
     """The dashboard's country figures at every release, kept current from each release's changes."""
