@@ -41,12 +41,16 @@ def tokenizer_path() -> str:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document; ``held_out`` tells whose labels the model never saw."""
+    """Score every document; ``held_out`` tells whose labels the model never saw.
+
+    ``learned`` is false for all where there were too few labels to learn from.
+    """
     docs = _table(spark, data_dir, "documents")
     model = toxicity.train(docs, _table(spark, data_dir, "labels"))
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score",
-        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.lit(model.learned).alias("learned"))
 
 
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:

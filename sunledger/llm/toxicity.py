@@ -4,14 +4,15 @@ A compressor with a dictionary writes text shorter the more of it the dictionary
 zstandard dictionaries are made from labelled documents: one trained on ordinary text, and one that
 also holds what toxic texts say and ordinary ones don't. Every text is cut into windows of a few
 words, and each window is compressed with both. The bytes that the toxic dictionary saves per window
-are summed up in three figures for a text, and a logistic curve, fitted on labelled documents that
-the dictionaries haven't seen, turns them into a score.
+are summed up in three figures for a text, and a logistic curve turns them into a score. The curve is
+fitted on every labelled document, each with dictionaries made from other ones.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import warnings
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,15 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
-DICTIONARY_BYTES = 8_000
+DICTIONARY_BYTES = 24_000
 #: Fixed, since the compressor's own choice changes with the size of the dictionary.
 COMPRESSION = {"window_log": 15, "chain_log": 14, "hash_log": 15, "search_log": 1, "min_match": 5,
                "target_length": 0, "strategy": zstandard.STRATEGY_FAST, "write_content_size": False,
                "write_checksum": False, "write_dict_id": False}
-#: Labelled documents to learn from, at most, and windows from each, spread over all of its text.
-SAMPLE_DOCS, SAMPLE_WINDOWS = 8_000, 300
+#: Labelled documents to learn from, at most; all of their text counts.
+SAMPLE_DOCS = 8_000
+#: Parts of the sample that take turns in fitting the curve.
+FOLDS = 3
 #: Log-likelihood ratio from which a piece counts as typical of toxic text, and its least excess.
-TYPICAL, EXCESS = 20.0, 5.0
+TYPICAL, EXCESS = 30.0, 5.0
 PIECE_BYTES = range(5, 11)
 THRESHOLD = 0.7
 
@@ -49,11 +52,15 @@ def windows(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Model:
-    """Both dictionaries and the curve's weights: a constant and one for each figure."""
+    """Both dictionaries and the curve's weights: a constant and one for each figure.
+
+    A model that found too little to learn from isn't ``learned`` and scores all texts alike.
+    """
 
     ordinary: bytes
     toxic: bytes
     weights: tuple[float, ...]
+    learned: bool = True
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1; a text without words has the least figures."""
@@ -133,29 +140,38 @@ def typical_pieces(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> lis
     return kept
 
 
+def _dictionaries(samples: list[tuple[bool, list[bytes]]]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary, of equal length."""
+    toxic = [parts for label, parts in samples if label]
+    ordinary = [parts for label, parts in samples if not label]
+    base = zstandard.train_dictionary(
+        DICTIONARY_BYTES, [w for parts in ordinary for w in parts]).as_bytes()
+    added = b"".join(reversed(typical_pieces(toxic, ordinary)))
+    return base + b"\0" * len(added), base + added
+
+
 def fit_model(samples: list[tuple[bool, list[bytes]]]) -> Model:
-    """Learn from ``(toxic, windows)`` of labelled texts, two thirds for the dictionaries.
+    """Learn from ``(toxic, windows)`` of labelled texts.
 
-    Where one of the labels is missing, every text gets the share of toxic samples as its score.
+    With fewer than ``FOLDS`` texts of either label, or too little ordinary text to train a dictionary
+    on, there is a warning, and every text gets the share of toxic samples as its score.
     """
-    toxic = [parts for label, parts in samples if label]
-    ordinary = [parts for label, parts in samples if not label]
-    share = (len(toxic) + 0.5) / (len(samples) + 1) if toxic else 1e-9
-    constant = Model(b"\0" * 8, b"\0" * 8, (math.log(share / (1 - share)), 0.0, 0.0, 0.0))
-    if len(toxic) < 3 or len(ordinary) < 3:
-        return constant
-    texts = [w for i, parts in enumerate(ordinary) if i % 3 for w in parts]
+    samples = sorted(samples, key=lambda sample: sample[0])      # every fold gets its share of both
+    toxic = sum(label for label, _ in samples)
     try:
-        base = zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
-    except zstandard.ZstdError:      # too few samples to train on: use the text itself
-        base = b"".join(texts)[-DICTIONARY_BYTES:] + b"\0" * 8
-    pieces = typical_pieces([p for i, p in enumerate(toxic) if i % 3],
-                            [p for i, p in enumerate(ordinary) if i % 3])
-    added = b"".join(reversed(pieces))
-    model = Model(base + b"\0" * len(added), base + added, constant.weights)
-    unseen = [(1.0, p) for p in toxic[::3]] + [(0.0, p) for p in ordinary[::3]]
-    x = np.array([[1.0, *figures(parts, model)] for _, parts in unseen])
-    return Model(model.ordinary, model.toxic, _logistic(x, np.array([y for y, _ in unseen])))
+        if min(toxic, len(samples) - toxic) < FOLDS:
+            raise ValueError(f"{toxic} of {len(samples)} labelled texts are toxic")
+        figured = []
+        for fold in range(FOLDS):
+            model = Model(*_dictionaries([s for i, s in enumerate(samples) if i % FOLDS != fold]), ())
+            figured += [(label, [1.0, *figures(parts, model)]) for label, parts in samples[fold::FOLDS]]
+        both = _dictionaries(samples)
+    except (ValueError, zstandard.ZstdError) as error:
+        warnings.warn(f"too few labels to learn toxicity from: {error}", stacklevel=2)
+        share = (toxic + 0.5) / (len(samples) + 1) if toxic else 1e-9
+        return Model(b"\0" * 8, b"\0" * 8, (math.log(share / (1 - share)), 0.0, 0.0, 0.0), False)
+    return Model(*both, _logistic(np.array([x for _, x in figured]),
+                                  np.array([float(label) for label, _ in figured])))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -184,11 +200,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [windows(t.as_py()) for t in batch.column(2)]
-            parts = [p[::-(-len(p) // SAMPLE_WINDOWS) or 1] for p in parts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(parts, pa.list_(pa.binary()))],
-                ["place", "toxic", "windows"])
+            parts = pa.array([windows(t.as_py()) for t in batch.column(2)], pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), parts],
+                                             ["place", "toxic", "windows"])
 
     rows = docs.join(F.broadcast(drawn), "doc_id").select(
         F.xxhash64("doc_id", "text"), "toxic", "text").mapInArrow(

@@ -29,13 +29,15 @@ def test_toxicity_on_held_out_labels(spark, small):
         "toxic", "score").toPandas()
     toxic, fine = rows[rows.toxic == 1].score, rows[rows.toxic == 0].score
     assert np.mean([(t > fine).mean() for t in toxic]) > 0.88
+    assert (toxic >= toxicity.THRESHOLD).mean() > 0.5
     assert (fine >= toxicity.THRESHOLD).mean() < 0.03
 
 
 def test_toxicity_without_anything_to_learn(odd_docs, spark):
     labels = spark.createDataFrame([(4, 1, None), (None, 0, 1)],
                                    "doc_id long, quality int, toxic int")
-    kept = toxicity.drop_toxic(odd_docs, labels)
+    with pytest.warns(UserWarning, match="too few labels"):
+        kept = toxicity.drop_toxic(odd_docs, labels)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
 
