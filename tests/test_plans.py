@@ -32,3 +32,13 @@ def test_member_name_filter_reaches_the_scan(spark, small):
 def test_corrected_report_shares_one_shuffle_for_merge_and_sum(spark, small):
     p = plan(jobs.station_days(spark, small))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def daily_joins(df) -> list[str]:
+    """Joins with the day among their keys."""
+    return [line for line in plan(df).splitlines() if "Join [" in line and "DATE#" in line.split("]")[0]]
+
+
+def test_gap_model_never_collects_station_days_on_the_driver(spark, small):
+    joins = daily_joins(jobs.sunshine_gap_fill_model(spark, small))
+    assert joins and not [line for line in joins if "Broadcast" in line]
