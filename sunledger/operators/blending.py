@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.geo import haversine_km
+from sunledger.operators.relational import joined_by_shuffle
 from sunledger.operators.report import current_valid
 from sunledger.plans.storage import ensure_spark_checkpoint_dir
 
@@ -36,9 +37,11 @@ def blended_series(current: DataFrame, nearest: DataFrame, max_km: float = 100.0
     donors = (nearest.filter(F.col("distance_km") <= max_km)
               .select("Station_id", F.col("nearest_id").alias("Origin_id"))
               .join(spans, "Station_id"))
-    given = (own.withColumnRenamed("Station_id", "Origin_id").join(donors, "Origin_id")
+    # Of these two sides only the one with a row per station may be broadcast.
+    given = (own.withColumnRenamed("Station_id", "Origin_id").join(F.broadcast(donors), "Origin_id")
              .filter(F.col("DATE").between(F.col("first"), F.col("last")))
-             .join(own.select("Station_id", "DATE"), ["Station_id", "DATE"], "left_anti")
+             .join(joined_by_shuffle(own.select("Station_id", "DATE")), ["Station_id", "DATE"],
+                   "left_anti")
              .withColumn("filled", F.lit(True)))
     columns = ["Station_id", "DATE", "Sun_hours", "Origin_id", "Source_id", "filled"]
     return (own.withColumns({"Origin_id": F.col("Station_id"), "filled": F.lit(False)})

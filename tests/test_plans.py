@@ -1,7 +1,7 @@
 """Physical plans: pruned scans, pushed filters, size-checked broadcasts, no Python in reports."""
 
 from sunledger import jobs
-from sunledger.operators import dashboard, members
+from sunledger.operators import blending, dashboard, members
 from sunledger.sources import tables as T
 
 
@@ -42,3 +42,11 @@ def daily_joins(df) -> list[str]:
 def test_gap_model_never_collects_station_days_on_the_driver(spark, small):
     joins = daily_joins(jobs.sunshine_gap_fill_model(spark, small))
     assert joins and not [line for line in joins if "Broadcast" in line]
+
+
+def test_blended_series_never_collects_station_days_on_the_driver(spark, small):
+    nearest = spark.createDataFrame([(1, 2, 5.0)], "Station_id long, nearest_id long, distance_km double")
+    blended = blending.blended_series(jobs.current(spark, small), nearest)
+    joins = daily_joins(blended)
+    assert joins and not [line for line in joins if "Broadcast" in line]
+    assert "Inner, BuildLeft" not in plan(blended)       # the left side has a row per station and day
