@@ -2,6 +2,9 @@
 
 from sunledger import jobs
 from sunledger.operators import blending, dashboard, members
+from sunledger.operators.typing import parse_readings
+from sunledger.plans import dashboards, merge
+from sunledger.plans.buckets import BucketStore
 from sunledger.sources import tables as T
 
 
@@ -50,3 +53,11 @@ def test_blended_series_never_collects_station_days_on_the_driver(spark, small):
     joins = daily_joins(blended)
     assert joins and not [line for line in joins if "Broadcast" in line]
     assert "Inner, BuildLeft" not in plan(blended)       # the left side has a row per station and day
+
+
+def test_release_history_never_collects_station_days_on_the_driver(spark, small, tmp_path):
+    lines = T.read_readings(spark, small)
+    merge.merge_releases(spark, lines, str(tmp_path))
+    parsed = parse_readings(lines, keep=("released",))
+    joins = daily_joins(dashboards.readings_of_days(BucketStore.open(spark, str(tmp_path)), parsed))
+    assert joins and not [line for line in joins if "Broadcast" in line]
