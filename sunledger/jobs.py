@@ -613,7 +613,7 @@ def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_station_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running valid sunshine sums per station and day over arriving reading files."""
-    store, ckpt = _stream_dirs(spark, "station_day_totals_stream", data_dir)
+    store, ckpt = _stream_dirs(spark, "station_day_sums_stream", data_dir)
     schema = T.read_readings(spark, data_dir).schema
     return streams.station_day_totals_stream(spark, data_dir, store, ckpt, schema)
 

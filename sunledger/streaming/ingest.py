@@ -8,13 +8,15 @@ Results are made exactly-once in one of two ways:
 * ``foreachBatch`` writes into a folder named after the batch id, replaced when a batch is
   replayed, so a replay after a failure rewrites the same files instead of adding to them.
 
-Running aggregates are kept as :class:`~sunledger.streaming.totals.StreamTotals`: each batch writes the
-keys it changed, and batches are merged from time to time.
+Running sums are kept as :class:`~sunledger.streaming.totals.StreamTotals`: each batch writes its own
+sums, which are added up when read, and batches are merged from time to time. So these streams carry no
+state from batch to batch, and days that can't change any more cost them nothing.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +47,13 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def run_totals(rows: DataFrame, path: str, checkpoint: str, key: list[str]) -> DataFrame:
-    """Keep a stream's running aggregates as :class:`StreamTotals` at ``path``; returns the totals."""
-    totals = StreamTotals(rows.sparkSession, path, rows.schema, key)
-    run_to_end(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(totals.write).trigger(availableNow=True).start())
+def run_totals(rows: DataFrame, sums: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+               key: list[str]) -> DataFrame:
+    """Keep the ``sums`` of a stream's rows per ``key`` at ``path``; returns those over all batches."""
+    totals = StreamTotals(rows.sparkSession, path, sums(rows).schema, key, add=True)
+    run_to_end(rows.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, batch_id: totals.write(sums(batch), batch_id))
+               .trigger(availableNow=True).start())
     totals.merge_batches()
     return totals.read()
 
@@ -74,9 +78,11 @@ def station_day_totals_stream(spark: SparkSession, folder: str, store: str, chec
     """
     lines = read_stream(spark, folder, name, schema)
     valid = typing.parse_readings(lines).filter(F.col("Q_SS") == 0)
-    totals = (valid.groupBy(F.col("STAID").alias("Station_id"), "DATE")
-              .agg(F.sum("SS").alias("Sun_hrs")))
-    return run_totals(totals, store, checkpoint, ["Station_id", "DATE"]).withColumn(
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("STAID").alias("Station_id"), "DATE").agg(F.sum("SS").alias("Sun_hrs"))
+
+    return run_totals(valid, sums, store, checkpoint, ["Station_id", "DATE"]).withColumn(
         "Data_quality", F.lit(0).cast("bigint"))
 
 
@@ -84,13 +90,16 @@ def country_daily_avg_stream(spark: SparkSession, folder: str, sources: DataFram
                              checkpoint: str, schema, name: str = "sun_readings") -> DataFrame:
     """Country means per day over the deployed report, kept current as reading files arrive.
 
-    The stream keeps one running sum per station and day, over valid readings that pass the 1900
+    The store keeps sums per station and day, over valid readings that pass the 1900
     floor. Countries are joined when the table is read: a station with ``k`` identical catalog pairs
     counts ``k`` times its sum, as in the report.
     """
     obs = typing.type_observations(read_stream(spark, folder, name, schema))
-    sums = obs.filter(F.col("Q_SS") == 0).groupBy("STAID", "DATE").agg(F.sum("SS").alias("total"))
-    rows = run_totals(sums, store, checkpoint, ["STAID", "DATE"]).join(
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("STAID", "DATE").agg(F.sum("SS").alias("total"))
+
+    rows = run_totals(obs.filter(F.col("Q_SS") == 0), sums, store, checkpoint, ["STAID", "DATE"]).join(
         pair_counts(typing.type_catalog(sources)), "STAID", "left")
     return (rows.groupBy(F.col("CN").alias("Country_code"), F.col("DATE").alias("day"))
             .agg(F.avg(F.col("total") * F.coalesce("k", F.lit(1))).alias("avg_sun"),
@@ -105,9 +114,6 @@ def weekly_station_sunshine_stream(spark: SparkSession, folder: str, store: str,
     A line is late when its release is more than ``delay_days`` after the end of its week. That
     depends on the line alone, so the result is the same however the lines are batched, and weeks of
     any age count, also before 1970. Sunshine is in tenths of an hour, as read.
-
-    Each batch writes its own sums, which are added up when read. So the stream carries no state from
-    batch to batch, and weeks that can't change any more cost it nothing.
     """
     lines = typing.parse_readings(read_stream(spark, folder, name, schema), keep=("released",))
     week = F.window(F.col("DATE").cast("timestamp"), "7 days")
@@ -122,12 +128,7 @@ def weekly_station_sunshine_stream(spark: SparkSession, folder: str, store: str,
         return rows.groupBy(*key).agg(F.sum("SS").alias("sun_tenths"),
                                       F.count(F.lit(1)).alias("n_lines"))
 
-    totals = StreamTotals(spark, store, weekly(in_time).schema, key, add=True)
-    run_to_end(in_time.writeStream.option("checkpointLocation", checkpoint)
-               .foreachBatch(lambda rows, batch_id: totals.write(weekly(rows), batch_id))
-               .trigger(availableNow=True).start())
-    totals.merge_batches()
-    return totals.read()
+    return run_totals(in_time, weekly, store, checkpoint, key)
 
 
 # ---------------------------------------------------------------- archive members
