@@ -620,7 +620,7 @@ def streaming_station_day_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_country_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country means per day of the deployed report, maintained as reading files arrive."""
-    store, ckpt = _stream_dirs(spark, "country_daily_avg_stream", data_dir)
+    store, ckpt = _stream_dirs(spark, "country_daily_sums_stream", data_dir)
     schema = T.read_readings(spark, data_dir).schema
     return streams.country_daily_avg_stream(spark, data_dir, T.read_sources(spark, data_dir),
                                             store, ckpt, schema)

@@ -52,3 +52,10 @@ def test_daily_sums_keep_no_state(spark, small, tmp_path):
     schema = spark.read.parquet(os.path.join(small, "sun_readings.parquet")).schema
     streams.station_day_totals_stream(spark, small, str(tmp_path / "s"), str(tmp_path / "c"), schema)
     assert os.path.isdir(tmp_path / "c" / "commits") and not os.path.exists(tmp_path / "c" / "state")
+
+
+def test_country_means_keep_no_state(spark, small, tmp_path):
+    schema = spark.read.parquet(os.path.join(small, "sun_readings.parquet")).schema
+    sources = spark.read.parquet(os.path.join(small, "sun_sources.parquet"))
+    streams.country_daily_avg_stream(spark, small, sources, str(tmp_path / "s"), str(tmp_path / "c"), schema)
+    assert os.path.isdir(tmp_path / "c" / "commits") and not os.path.exists(tmp_path / "c" / "state")
