@@ -30,6 +30,15 @@ def trim_ws(c) -> Column:
     return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
+def _plain_whole(text: Column) -> tuple[Column, Column]:
+    """A bigint, and whether ``text`` is just how that number is written.
+
+    Most fields are, and this costs a fraction of matching a pattern.
+    """
+    value = text.try_cast("bigint")
+    return value, value.cast("string") == text
+
+
 def parse_id(c) -> Column:
     """Parse an id or code field to bigint.
 
@@ -38,15 +47,19 @@ def parse_id(c) -> Column:
     else, and values out of the bigint range, give null.
     """
     # One match both checks the shape and takes the whole part; no match gives '' and so null.
-    whole = F.regexp_extract(trim_ws(c), ID_PATTERN.replace("^-?[0-9]+", "^(-?[0-9]+)"), 1)
-    return whole.try_cast("bigint")
+    t = trim_ws(c)
+    whole = F.regexp_extract(t, ID_PATTERN.replace("^-?[0-9]+", "^(-?[0-9]+)"), 1)
+    plain, is_plain = _plain_whole(t)
+    return F.when(is_plain, plain).otherwise(whole.try_cast("bigint"))
 
 
 def parse_decimal(c) -> Column:
     """Parse a measured value to double: a finite decimal number after trimming, else null."""
     t = trim_ws(c)
     v = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
+    plain, is_plain = _plain_whole(t)
+    return F.when(is_plain, plain.cast("double")).when(
+        t.rlike(DECIMAL_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_compact_date(c) -> Column:
@@ -54,7 +67,9 @@ def parse_compact_date(c) -> Column:
     t = trim_ws(c)
     # Year 0000 does not exist in the calendar, though the date parser would accept it.
     real = t.rlike(COMPACT_DAY_PATTERN) & ~t.startswith("0000")
-    return F.when(real, F.try_to_date(t, "yyyyMMdd"))
+    # Casting takes half the time of parsing with a format.
+    day = F.concat_ws("-", t.substr(1, 4), t.substr(5, 2), t.substr(7, 2))
+    return F.when(real, day.try_cast("date"))
 
 
 def parse_whole_in_range(c, low: int, high: int) -> Column:
