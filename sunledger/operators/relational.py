@@ -1,10 +1,12 @@
-"""Row count and width of tables, to check a stage, and joins of large rows."""
+"""Row count and width of tables, to check a stage, and shuffles of many small rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def joined_by_shuffle(rows: DataFrame) -> DataFrame:
     """``rows`` for a join that must not broadcast them, such as one row per station and day.
@@ -15,6 +17,16 @@ def joined_by_shuffle(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def dealt_by(rows: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` partitioned by a hash of ``keys``, with about ``rows_per_task`` rows in a partition.
+
+    Typed reading lines compress to a few bytes each. By the size of a shuffle, millions of them would
+    go to one task, which needs hundreds of bytes for each to sort and group them. Counts the rows
+    first, so they should come from a table with few steps in between.
+    """
+    return rows.repartition(max(8, -(-rows.count() // rows_per_task)), *keys)
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name, n_rows, n_columns, column_names``.
 

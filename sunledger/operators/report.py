@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import sql_text
 from sunledger.functions.calendar import date_to_utc_midnight
+from sunledger.operators.relational import dealt_by
 
 REPORT_COLUMNS = ("Station_id", "Country_code", "DATE", "Sun_hrs", "Data_quality")
 CORRECTED_COLUMNS = ("Station_id", "Country_code", "DATE", "Sun_hours")
@@ -104,14 +105,14 @@ def current_readings(parsed: DataFrame, cluster_by_station_day: bool = False) ->
 
     ``cluster_by_station_day`` hash-partitions on ``(STAID, DATE)`` first. That partitioning
     also satisfies a later per-station-day aggregate, so source merging and summing over
-    sources share one shuffle; a hot station is spread over its days.
+    sources share one shuffle; a hot station is spread over its days, and the number of tasks
+    grows with the lines.
     """
     key = ["STAID", "SOUID", "DATE"]
     best = F.max(F.struct("released", "SS", "Q_SS")).alias("v")
-    rows = parsed.filter(F.col("STAID").isNotNull() & F.col("SOUID").isNotNull()
-                         & F.col("DATE").isNotNull())
-    if cluster_by_station_day:
-        rows = rows.repartition("STAID", "DATE")
+    rows = dealt_by(parsed, "STAID", "DATE") if cluster_by_station_day else parsed
+    rows = rows.filter(F.col("STAID").isNotNull() & F.col("SOUID").isNotNull()
+                       & F.col("DATE").isNotNull())
     return rows.groupBy(*key).agg(best).select(*key, "v.SS", "v.Q_SS", "v.released")
 
 

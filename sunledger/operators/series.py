@@ -122,11 +122,14 @@ def station_coverage(current: DataFrame, first_day: str = FIRST_DAY) -> DataFram
 
 
 def multi_source_days(current: DataFrame, first_day: str = FIRST_DAY) -> DataFrame:
-    """Station-days with current valid readings from two sources or more."""
+    """Station-days with current valid readings from two sources or more.
+
+    ``current`` has one reading per station, source and day, so readings are sources.
+    """
     valid = current.filter((F.col("DATE") >= F.lit(first_day).cast("date"))
                            & (F.col("Q_SS") == 0) & F.col("SS").isNotNull())
     return (valid.groupBy(F.col("STAID").alias("Station_id"), "DATE")
-            .agg(F.countDistinct("SOUID").alias("n_sources"), F.min("SS").alias("min_ss"),
+            .agg(F.count("SOUID").alias("n_sources"), F.min("SS").alias("min_ss"),
                  F.max("SS").alias("max_ss"))
             .filter(F.col("n_sources") >= 2))
 

@@ -1,7 +1,15 @@
 """Physical plans: pruned scans, pushed filters, size-checked broadcasts, no Python in reports."""
 
 from sunledger import jobs
-from sunledger.operators import blending, dashboard, members
+from sunledger.operators import (
+    blending,
+    dashboard,
+    history,
+    members,
+    records,
+    relational,
+    validation,
+)
 from sunledger.operators.typing import parse_readings
 from sunledger.plans import dashboards, merge
 from sunledger.plans.buckets import BucketStore
@@ -61,3 +69,13 @@ def test_release_history_never_collects_station_days_on_the_driver(spark, small,
     parsed = parse_readings(lines, keep=("released",))
     joins = daily_joins(dashboards.readings_of_days(BucketStore.open(spark, str(tmp_path)), parsed))
     assert joins and not [line for line in joins if "Broadcast" in line]
+
+
+def test_tasks_grow_in_number_with_the_rows(spark):
+    assert relational.dealt_by(spark.range(1000), "id", rows_per_task=10).rdd.getNumPartitions() == 100
+
+
+def test_current_readings_and_changes_are_dealt_by_row_count(spark, small):
+    parsed = parse_readings(T.read_readings(spark, small), keep=("released",))
+    for rows in (jobs.current(spark, small, cluster_by_station_day=True), history.report_changes(parsed)):
+        assert "REPARTITION_BY_NUM" in plan(rows) and "REPARTITION_BY_COL" not in plan(rows)
