@@ -19,6 +19,7 @@ from sunledger.functions.parsing import (
     parse_id,
     trim_ws,
 )
+from sunledger.operators.relational import dealt_by
 from sunledger.sources.tables import READING_COLUMNS
 
 
@@ -38,11 +39,12 @@ def revision_log(parsed: DataFrame) -> DataFrame:
     """Station-source-days with two versions or more of ``(SS, Q_SS)`` across releases.
 
     ``parsed`` has the typed fields and ``released``. Versions are reduced per key first, so
-    the per-key step sees one row per version.
+    the per-key step sees one row per version. Both steps share one shuffle.
     """
     key = ["STAID", "SOUID", "DATE"]
-    versions = (parsed.filter(F.col("STAID").isNotNull() & F.col("SOUID").isNotNull()
-                              & F.col("DATE").isNotNull())
+    versions = (dealt_by(parsed, *key)
+                .filter(F.col("STAID").isNotNull() & F.col("SOUID").isNotNull()
+                        & F.col("DATE").isNotNull())
                 .groupBy(*key, "SS", "Q_SS")
                 .agg(F.min("released").alias("first"), F.max("released").alias("last")))
     current = F.max(F.struct(F.col("last").alias("released"), "SS", "Q_SS"))

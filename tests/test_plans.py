@@ -79,3 +79,7 @@ def test_current_readings_and_changes_are_dealt_by_row_count(spark, small):
     parsed = parse_readings(T.read_readings(spark, small), keep=("released",))
     for rows in (jobs.current(spark, small, cluster_by_station_day=True), history.report_changes(parsed)):
         assert "REPARTITION_BY_NUM" in plan(rows) and "REPARTITION_BY_COL" not in plan(rows)
+
+
+def test_revisions_share_one_shuffle(spark, small):
+    assert plan(jobs.revision_log(spark, small)).count("Exchange hashpartitioning") == 1
