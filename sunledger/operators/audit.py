@@ -58,7 +58,8 @@ def revision_log(parsed: DataFrame) -> DataFrame:
 
 def repeated_line_audit(readings: DataFrame) -> DataFrame:
     """Per member: its lines, its exact repeated lines and its distinct trimmed station texts."""
-    lines = (readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    lines = (dealt_by(readings, *READING_COLUMNS)
+             .groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     return (lines.groupBy("member")
             .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"),
                  F.countDistinct(trim_ws("staid")).alias("n_stations"))

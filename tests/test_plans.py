@@ -83,3 +83,7 @@ def test_current_readings_and_changes_are_dealt_by_row_count(spark, small):
 
 def test_revisions_share_one_shuffle(spark, small):
     assert plan(jobs.revision_log(spark, small)).count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_lines_are_counted_after_they_are_dealt(spark, small):
+    assert "REPARTITION_BY_NUM" in plan(jobs.repeated_line_audit(spark, small))
