@@ -27,7 +27,9 @@ DMS_PATTERN = r"^([+-])([0-9]+):([0-9]{2}):([0-9]{2})\z"
 
 def trim_ws(c) -> Column:
     """Remove spaces and tabs from both ends of a text column."""
-    return F.btrim(as_col(c), F.lit(WHITESPACE))
+    # Hardly any field has a tab, and removing just spaces takes a fraction of the time.
+    text = as_col(c)
+    return F.when(text.contains("\t"), F.btrim(text, F.lit(WHITESPACE))).otherwise(F.trim(text))
 
 
 def _plain_whole(text: Column) -> tuple[Column, Column]:

@@ -38,9 +38,11 @@ def with_status(df: DataFrame, reason: Column) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED))
 
 
-def reading_rules() -> list[tuple[str, Column]]:
-    """Reading checks, in order; each predicate is true when the rule fails."""
-    q, v, d = parse_id("q_ss"), parse_decimal("ss"), parse_compact_date("date")
+def reading_rules(q: Column, v: Column, d: Column) -> list[tuple[str, Column]]:
+    """Reading checks, in order; each predicate is true when the rule fails.
+
+    They take the parsed quality code, value and day, which several of them look at.
+    """
     return [
         ("header", trim_ws("staid") == "STAID"),
         ("missing_field", F.col("souid").isNull() | F.col("date").isNull()
@@ -57,7 +59,9 @@ def reading_rules() -> list[tuple[str, Column]]:
 
 def validate_readings(readings: DataFrame) -> DataFrame:
     """Every reading line with its seven columns, ``status`` and ``reason``."""
-    out = with_status(readings.select(*READING_COLUMNS), first_failure(reading_rules()))
+    parsed = {"quality": parse_id("q_ss"), "value": parse_decimal("ss"), "day": parse_compact_date("date")}
+    rows = readings.select(*READING_COLUMNS, *(c.alias(name) for name, c in parsed.items()))
+    out = with_status(rows, first_failure(reading_rules(*map(F.col, parsed))))
     return out.select(*READING_COLUMNS, "status", "reason")
 
 

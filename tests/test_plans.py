@@ -87,3 +87,7 @@ def test_revisions_share_one_shuffle(spark, small):
 
 def test_repeated_lines_are_counted_after_they_are_dealt(spark, small):
     assert "REPARTITION_BY_NUM" in plan(jobs.repeated_line_audit(spark, small))
+
+
+def test_checks_parse_a_value_once(spark, small):
+    assert plan(validation.validate_readings(T.read_readings(spark, small))).count("[eE]") == 1
