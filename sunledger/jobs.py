@@ -10,6 +10,7 @@ locations; by default they go under the session's warehouse directory.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,7 +276,10 @@ def station_record_gaps_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 def source_overlap_days(spark: SparkSession, data_dir: str, summary_dir: str | None = None
                         ) -> DataFrame:
     """Readings on which two sources of a station disagree; also saves a summary per source."""
-    overlaps = records.source_overlaps(current(spark, data_dir, cluster_by_station_day=True))
+    found = records.source_overlaps(current(spark, data_dir, cluster_by_station_day=True))
+    path = files_dir(spark, "source_overlaps", uuid.uuid4().hex)
+    sinks.parquet_sink(found, path)
+    overlaps = spark.read.parquet(path)
     sinks.parquet_sink(records.source_disagreement(overlaps),
                        summary_dir or _store(spark, "source_disagreement", data_dir))
     return overlaps

@@ -91,3 +91,8 @@ def test_repeated_lines_are_counted_after_they_are_dealt(spark, small):
 
 def test_checks_parse_a_value_once(spark, small):
     assert plan(validation.validate_readings(T.read_readings(spark, small))).count("[eE]") == 1
+
+
+def test_overlaps_are_returned_from_files(spark, small, tmp_path):
+    files = jobs.source_overlap_days(spark, small, str(tmp_path / "summary")).inputFiles()
+    assert files and not [name for name in files if T.READINGS in name]
