@@ -29,11 +29,14 @@ def record_gaps_by_year(days: DataFrame, min_days: int = 335) -> DataFrame:
                      F.max("DATE").alias("last"))
                 .withColumn("gap", F.greatest("gap", gap(F.date_add("last", 1),
                                                          F.date_add(old_year, 1)))))
-    span = per_year.groupBy("Station_id").agg(
-        F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
-    out = span.join(per_year, ["Station_id", "year"], "left").withColumn(
-        "gap", F.coalesce("gap", gap(new_year, F.date_add(old_year, 1))))
-    valid = F.coalesce("valid_days", F.lit(0)).cast("long")
+    # Each year stands for itself and the years without any day that follow it.
+    following = F.lead("year").over(Window.partitionBy("Station_id").orderBy("year"))
+    years = F.sequence("year", F.coalesce(following - 1, "year"))
+    own = F.col("year") == F.col("first")
+    out = (per_year.withColumn("years", years).withColumnRenamed("year", "first")
+           .withColumn("year", F.explode("years"))
+           .withColumn("gap", F.when(own, F.col("gap")).otherwise(gap(new_year, F.date_add(old_year, 1)))))
+    valid = F.when(own, F.col("valid_days")).otherwise(0).cast("long")
     return out.select("Station_id", "year", valid.alias("valid_days"),
                       F.col("gap.days").cast("long").alias("longest_gap_days"),
                       F.when(F.col("gap.days") > 0, F.col("gap.start")).alias("gap_start"),

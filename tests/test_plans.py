@@ -96,3 +96,8 @@ def test_checks_parse_a_value_once(spark, small):
 def test_overlaps_are_returned_from_files(spark, small, tmp_path):
     files = jobs.source_overlap_days(spark, small, str(tmp_path / "summary")).inputFiles()
     assert files and not [name for name in files if T.READINGS in name]
+
+
+def test_record_gaps_join_nothing(spark):
+    days = spark.createDataFrame([], "Station_id long, DATE date")
+    assert "Join" not in plan(records.record_gaps_by_year(days))
