@@ -4,7 +4,6 @@ from sunledger import jobs
 from sunledger.operators import (
     blending,
     dashboard,
-    history,
     members,
     records,
     relational,
@@ -76,9 +75,8 @@ def test_tasks_grow_in_number_with_the_rows(spark):
 
 
 def test_current_readings_and_changes_are_dealt_by_row_count(spark, small):
-    parsed = parse_readings(T.read_readings(spark, small), keep=("released",))
-    for rows in (jobs.current(spark, small, cluster_by_station_day=True), history.report_changes(parsed)):
-        assert "REPARTITION_BY_NUM" in plan(rows) and "REPARTITION_BY_COL" not in plan(rows)
+    for rows in (jobs.current(spark, small, cluster_by_station_day=True), jobs.report_change_feed(spark, small)):
+        assert "REPARTITION_BY_NUM" in plan(rows) and plan(rows).count("Exchange hashpartitioning") == 1
 
 
 def test_revisions_share_one_shuffle(spark, small):
