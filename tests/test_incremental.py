@@ -100,6 +100,26 @@ def test_incremental_report_equals_full_report(spark, folder, tmp_path):
                 merge.REPORT_INCREMENTAL_REFRESH_SQL, folder)
 
 
+@pytest.mark.parametrize("run", ["merge", "refresh"])
+def test_lines_are_read_once_for_their_checksum_and_once_to_merge_them(spark, small, tmp_path, run):
+    from pyspark.sql import functions as F
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(station):
+        seen.add(1)
+        return station
+
+    plain = T.read_readings(spark, small)
+    lines = plain.withColumn("staid", counted("staid"))
+    if run == "merge":
+        merge.merge_releases(spark, lines, str(tmp_path / run))
+    else:
+        merge.refresh_report(spark, lines, jobs.catalog(spark, small), str(tmp_path / run))
+    assert seen.value == 2 * plain.count()
+
+
 def test_partitioned_export_round_trip(spark, small, tmp_path):
     out = jobs.report_partitioned_export(spark, small, path=str(tmp_path / "x"),
                                          table="export_check")
