@@ -8,6 +8,7 @@ from compare import assert_same
 from sunledger import jobs
 from sunledger.operators import blending, history, report
 from sunledger.plans import staging
+from sunledger.sources import tables as T
 
 DAY = dt.date(2001, 5, 1)
 
@@ -116,3 +117,10 @@ def test_warehouse_load_replaces_the_table(spark, odd, scratch):
     for _ in range(2):
         loaded = jobs.report_warehouse_load(spark, odd, temporary_location=f"{scratch}/load")
     assert_same(loaded, report.DEPLOYED_REPORT_SQL, odd)
+
+
+def test_members_of_one_row_group_go_to_many_tasks(spark, small):
+    members = T.read_members(spark, small)
+    spread = staging.spread_members(members)
+    assert members.rdd.getNumPartitions() == 1 and spread.rdd.getNumPartitions() >= 8
+    assert spread.count() == members.count()
