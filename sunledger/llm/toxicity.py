@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
 DICTIONARY_BYTES = 24_000
-#: Fixed, since the compressor's own choice changes with the size of the dictionary.
-COMPRESSION = {"window_log": 15, "chain_log": 14, "hash_log": 15, "search_log": 1, "min_match": 5,
-               "target_length": 0, "strategy": zstandard.STRATEGY_FAST, "write_content_size": False,
+#: Fixed, since the compressor's own choice changes with the size of the dictionary. With a target
+#: length, letters outside a match keep their full length, so that a match saves as much as it can.
+COMPRESSION = {"window_log": 15, "chain_log": 14, "hash_log": 15, "search_log": 1, "min_match": 6,
+               "target_length": 1, "strategy": zstandard.STRATEGY_FAST, "write_content_size": False,
                "write_checksum": False, "write_dict_id": False}
 #: Labelled documents to learn from, at most; all of their text counts.
 SAMPLE_DOCS = 8_000
@@ -37,8 +38,11 @@ SAMPLE_DOCS = 8_000
 FOLDS = 3
 #: Log-likelihood ratio from which a piece counts as typical of toxic text, and its least excess.
 TYPICAL, EXCESS = 30.0, 5.0
-PIECE_BYTES = range(5, 11)
+PIECE_BYTES = range(6, 11)
 THRESHOLD = 0.7
+#: The compressor finds no match that begins in the last eight bytes of a dictionary or a window.
+#: These follow both, and differ so that they never match each other.
+DICTIONARY_END, WINDOW_END = bytes(8), bytes(range(1, 9))
 
 _GAP = re.compile(rb"[\s!-/:-@\[-`{-~]+")
 
@@ -80,7 +84,8 @@ def figures(parts: list[bytes], model: Model) -> list[float]:
     if not parts:
         return [0.0, 0.0, 0.0]
     ordinary, toxic = _compressor(model.ordinary).compress, _compressor(model.toxic).compress
-    saved = sorted((len(ordinary(p)) - len(toxic(p)) for p in parts), reverse=True)
+    saved = sorted((len(ordinary(p)) - len(toxic(p)) for p in (p + WINDOW_END for p in parts)),
+                   reverse=True)
     best = saved[:max(1, len(saved) // 5)]
     return [sum(saved) / len(saved), sum(best) / len(best), float(saved[0])]
 
@@ -146,7 +151,7 @@ def _dictionaries(samples: list[tuple[bool, list[bytes]]]) -> tuple[bytes, bytes
     ordinary = [parts for label, parts in samples if not label]
     base = zstandard.train_dictionary(
         DICTIONARY_BYTES, [w for parts in ordinary for w in parts]).as_bytes()
-    added = b"".join(reversed(typical_pieces(toxic, ordinary)))
+    added = b"".join(reversed(typical_pieces(toxic, ordinary))) + DICTIONARY_END
     return base + b"\0" * len(added), base + added
 
 

@@ -33,6 +33,18 @@ def test_toxicity_on_held_out_labels(spark, small):
     assert (fine >= toxicity.THRESHOLD).mean() < 0.03
 
 
+def test_most_telling_word_counts_at_both_ends_of_a_window():
+    rng = np.random.default_rng(3)          # words and texts are made up for the test
+    words = ["".join(rng.choice(list("aeioulmnrst"), 6)) for _ in range(2000)]
+    texts = [" ".join(rng.choice(words, 80)) for _ in range(400)]
+    samples = [(i % 4 == 0, toxicity.windows(f"{t} dolts {t}" if i % 4 == 0 else t))
+               for i, t in enumerate(texts)]
+    model = toxicity.fit_model(samples)
+    for text in ("dolts {}", "{} dolts"):
+        parts = toxicity.windows(text.format(" ".join(words[:7])))
+        assert toxicity.figures(parts, model)[0] > 0
+
+
 def test_toxicity_without_anything_to_learn(odd_docs, spark):
     labels = spark.createDataFrame([(4, 1, None), (None, 0, 1)],
                                    "doc_id long, quality int, toxic int")
