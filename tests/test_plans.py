@@ -74,6 +74,12 @@ def test_tasks_grow_in_number_with_the_rows(spark):
     assert relational.dealt_by(spark.range(1000), "id", rows_per_task=10).rdd.getNumPartitions() == 100
 
 
+def test_partitions_grow_before_a_shuffle_has_to_sort(spark):
+    for most_rows, tasks in ((1000, 200), (20, 500)):
+        dealt = relational.dealt_by(spark.range(10_000), "id", rows_per_task=10, most_rows=most_rows)
+        assert dealt.rdd.getNumPartitions() == tasks
+
+
 def test_current_readings_and_changes_are_dealt_by_row_count(spark, small):
     for rows in (jobs.current(spark, small, cluster_by_station_day=True), jobs.report_change_feed(spark, small)):
         assert "REPARTITION_BY_NUM" in plan(rows) and plan(rows).count("Exchange hashpartitioning") == 1
